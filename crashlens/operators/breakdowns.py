@@ -155,3 +155,120 @@ def crashes_by_day_of_week(crashes: DataFrame) -> DataFrame:
     counts = grouped_count(dated.select(iso_day_of_week(F.col("d")).alias("dow")), ["dow"])
     names = F.array(*[F.lit(n) for n in DAY_NAMES])
     return counts.select("dow", F.element_at(names, F.col("dow")).alias("day_name"), "count")
+
+
+# Portable statements of each breakdown's result in DuckDB's SQL dialect,
+# over a view named crash_records. Tests run them as an independent check.
+_REAL_DATE_SQL = """
+    year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND day >= 1
+    AND day <= CASE WHEN month = 2 THEN
+                      CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0
+                           THEN 29 ELSE 28 END
+                    WHEN month IN (4, 6, 9, 11) THEN 30 ELSE 31 END
+"""
+
+TOP_COLLISION_TYPE_PER_YEAR_SQL = """
+SELECT year, collision_type, count FROM (
+  SELECT year, collision_type, CAST(count(*) AS BIGINT) AS count
+  FROM crash_records GROUP BY year, collision_type)
+QUALIFY count = max(count) OVER (PARTITION BY year)
+"""
+
+TOP_FACTOR_PER_YEAR_SQL = """
+SELECT year, primary_factor, count FROM (
+  SELECT year, primary_factor, CAST(count(*) AS BIGINT) AS count
+  FROM crash_records GROUP BY year, primary_factor)
+QUALIFY count = max(count) OVER (PARTITION BY year)
+"""
+
+TOP_FACTOR_OVERALL_SQL = """
+WITH c AS (SELECT primary_factor, CAST(count(*) AS BIGINT) AS count
+           FROM crash_records GROUP BY primary_factor)
+SELECT primary_factor, count FROM c WHERE count = (SELECT max(count) FROM c)
+"""
+
+TOP_CASUALTY_FACTOR_SQL = """
+WITH c AS (SELECT primary_factor, CAST(count(*) AS BIGINT) AS count
+           FROM crash_records WHERE injury_type = 'Incapacitating' GROUP BY primary_factor)
+SELECT primary_factor, count FROM c WHERE count = (SELECT max(count) FROM c)
+"""
+
+FACTOR_SHARE_PER_YEAR_SQL = """
+SELECT year, primary_factor, count,
+       CAST(sum(count) OVER (PARTITION BY year) AS BIGINT) AS year_total,
+       count / sum(count) OVER (PARTITION BY year) AS share
+FROM (SELECT year, primary_factor, CAST(count(*) AS BIGINT) AS count
+      FROM crash_records GROUP BY year, primary_factor)
+"""
+
+INCAPACITATING_RATE_BY_FACTOR_SQL = """
+SELECT primary_factor, crashes, incapacitating,
+       CAST(incapacitating AS DOUBLE) / crashes AS rate
+FROM (SELECT primary_factor, CAST(count(*) AS BIGINT) AS crashes,
+             CAST(count_if(coalesce(injury_type = 'Incapacitating', false)) AS BIGINT) AS incapacitating
+      FROM crash_records GROUP BY primary_factor)
+"""
+
+SEVERITY_BY_COLLISION_TYPE_SQL = """
+SELECT collision_type, injury_type, CAST(count(*) AS BIGINT) AS count
+FROM crash_records GROUP BY collision_type, injury_type
+"""
+
+CRASHES_BY_HOUR_AND_WEEKEND_SQL = """
+SELECT hour, weekend, CAST(count(*) AS BIGINT) AS count
+FROM crash_records GROUP BY hour, weekend
+"""
+
+MONTHLY_CRASH_TREND_SQL = """
+SELECT year, month, count,
+       CAST(sum(count) OVER (PARTITION BY year ORDER BY month
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total
+FROM (SELECT year, month, CAST(count(*) AS BIGINT) AS count FROM crash_records
+      WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month)
+"""
+
+YEAR_OVER_YEAR_CHANGE_BY_TYPE_SQL = """
+WITH c AS (SELECT year, collision_type, CAST(count(*) AS BIGINT) AS count
+           FROM crash_records WHERE year IS NOT NULL GROUP BY year, collision_type)
+SELECT c.year, c.collision_type, c.count, p.count AS previous, c.count - p.count AS change
+FROM c LEFT JOIN c AS p
+  ON p.year = c.year - 1 AND p.collision_type IS NOT DISTINCT FROM c.collision_type
+"""
+
+DISTINCT_LOCATIONS_PER_YEAR_SQL = """
+SELECT year, CAST(count(DISTINCT reported_location) AS BIGINT) AS locations
+FROM crash_records GROUP BY year
+"""
+
+CRASH_COUNT_CUBE_SQL = """
+SELECT CAST(grouping(year, collision_type, injury_type) AS INTEGER) AS grouping_id,
+       year, collision_type, injury_type, CAST(count(*) AS BIGINT) AS count
+FROM crash_records GROUP BY CUBE (year, collision_type, injury_type)
+"""
+
+FACTOR_RANK_PER_YEAR_SQL = """
+SELECT year, primary_factor, count,
+       CAST(dense_rank() OVER (PARTITION BY year ORDER BY count DESC) AS INTEGER) AS rank
+FROM (SELECT year, primary_factor, CAST(count(*) AS BIGINT) AS count
+      FROM crash_records GROUP BY year, primary_factor)
+"""
+
+WEEKEND_SHARE_BY_FACTOR_SQL = """
+SELECT primary_factor, weekend, weekday, total - weekend - weekday AS other,
+       CASE WHEN weekend + weekday > 0 THEN CAST(weekend AS DOUBLE) / (weekend + weekday) END
+         AS weekend_share
+FROM (SELECT primary_factor,
+             CAST(count_if(coalesce(weekend = 'Weekend', false)) AS BIGINT) AS weekend,
+             CAST(count_if(coalesce(weekend = 'Weekday', false)) AS BIGINT) AS weekday,
+             CAST(count(*) AS BIGINT) AS total
+      FROM crash_records GROUP BY primary_factor)
+"""
+
+CRASHES_BY_DAY_OF_WEEK_SQL = f"""
+SELECT CAST(isodow(d) AS INTEGER) AS dow,
+       ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'][isodow(d)]
+         AS day_name,
+       CAST(count(*) AS BIGINT) AS count
+FROM (SELECT try(make_date(year, month, day)) AS d FROM crash_records WHERE {_REAL_DATE_SQL})
+GROUP BY isodow(d)
+"""

@@ -53,8 +53,13 @@ def record_version_history(feed: DataFrame) -> DataFrame:
 
 
 def newest_versions(feed: DataFrame) -> DataFrame:
-    """Each record's highest version with its change kind and content, deletes included."""
-    newest = F.max_by(F.struct("version", "change", *CRASH_COLUMNS), F.col("version"))
+    """Each record's highest version with its change kind and content, deletes included.
+
+    Should two deliveries of that version disagree, the first delivered
+    (smallest feed_seq) wins, so the result never depends on row order.
+    """
+    order = F.struct(F.col("version"), (-F.col("feed_seq")).alias("_first"))
+    newest = F.max_by(F.struct("version", "change", *CRASH_COLUMNS), order)
     return feed.groupBy("record_id").agg(newest.alias("_row")).select("record_id", "_row.*")
 
 
@@ -74,15 +79,15 @@ def snapshot_as_of(feed: DataFrame, instant: dt.datetime | str = "2010-01-01 00:
     return current_state(before)
 
 
-def _first_version(feed: DataFrame, *columns: str) -> F.Column:
-    """Aggregate: the content of a record's version-1 row (all copies agree)."""
-    return F.first(F.when(F.col("version") == 1, F.struct(*columns)), ignorenulls=True)
+def _first_version(*columns: str) -> F.Column:
+    """Aggregate: the content of a record's first delivered version-1 row."""
+    return F.min(F.when(F.col("version") == 1, F.struct("feed_seq", *columns)))
 
 
 def late_delivery_report(feed: DataFrame) -> DataFrame:
     """Per crash year: records, records later than 30 and 365 days, largest delay."""
     per_record = feed.groupBy("record_id").agg(
-        _first_version(feed, "year", "month", "day", "hour").alias("v1"),
+        _first_version("year", "month", "day", "hour").alias("v1"),
         F.min(F.unix_micros("received_at")).alias("first_micros"),
     )
     timed = per_record.select(
@@ -111,10 +116,10 @@ def severity_upgrades(feed: DataFrame) -> DataFrame:
     severe = F.col("injury_type").isin(*SEVERE)
     upgrade = F.when(
         (F.col("version") > 1) & (F.col("change") == "update") & F.coalesce(severe, F.lit(False)),
-        F.struct("version", "injury_type"),
+        F.struct("version", "feed_seq", "injury_type"),
     )
     per_record = feed.groupBy("record_id").agg(
-        _first_version(feed, "injury_type").alias("v1"),
+        _first_version("injury_type").alias("v1"),
         F.min(upgrade).alias("up"),
     )
     first_severe = F.coalesce(F.col("v1.injury_type").isin(*SEVERE), F.lit(False))
@@ -159,3 +164,105 @@ def keyed_sample(feed: DataFrame, seed: int = 42, fraction: float = 0.1,
                  key: str = "record_id") -> DataFrame:
     """Every row whose key falls in the seeded keyed sample; all of a key's rows together."""
     return feed.where(in_keyed_sample(F.col(key), seed, fraction))
+
+
+# Portable statements of each query's result in DuckDB's SQL dialect, over a
+# view named crash_feed. Tests run them as an independent check.
+_CONTENT = ("year, month, day, weekend, hour, collision_type, injury_type, primary_factor, "
+            "reported_location, latitude, longitude")
+
+FEED_DEDUP_DELIVERIES_SQL = """
+SELECT * FROM crash_feed
+QUALIFY row_number() OVER (PARTITION BY record_id, version ORDER BY feed_seq) = 1
+"""
+
+RECORD_VERSION_HISTORY_SQL = """
+SELECT record_id, CAST(count(DISTINCT version) AS BIGINT) AS versions,
+       max(version) AS max_version, CAST(count(*) AS BIGINT) AS deliveries,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       bool_or(change = 'delete') AS deleted
+FROM crash_feed GROUP BY record_id
+"""
+
+FEED_UPSERT_CURRENT_SQL = f"""
+SELECT record_id, version, {_CONTENT} FROM crash_feed
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY version DESC, feed_seq) = 1
+  AND change <> 'delete'
+"""
+
+FEED_SNAPSHOT_AS_OF_SQL = f"""
+SELECT record_id, version, {_CONTENT} FROM crash_feed
+WHERE received_at < TIMESTAMPTZ '2010-01-01 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY version DESC, feed_seq) = 1
+  AND change <> 'delete'
+"""
+
+LATE_DELIVERY_REPORT_SQL = """
+WITH per_record AS (
+  SELECT record_id,
+         min(epoch_us(received_at)) AS first_us,
+         arg_min(struct_pack(year, month, day, hour), feed_seq)
+           FILTER (WHERE version = 1) AS v1
+  FROM crash_feed GROUP BY record_id),
+timed AS (
+  SELECT v1.year AS year,
+         first_us - (CAST(try(make_date(v1.year, v1.month, v1.day)) - DATE '1970-01-01' AS BIGINT) * 86400000000
+                     + (CAST(v1.hour // 100 AS BIGINT) * 60 + v1.hour % 100) * 60000000) AS delay
+  FROM per_record
+  WHERE v1 IS NOT NULL AND v1.hour >= 0 AND v1.hour < 2400 AND v1.hour % 100 < 60
+    AND v1.year BETWEEN 1 AND 9999 AND v1.month BETWEEN 1 AND 12 AND v1.day >= 1
+    AND v1.day <= CASE WHEN v1.month = 2 THEN
+                    CASE WHEN (v1.year % 4 = 0 AND v1.year % 100 <> 0) OR v1.year % 400 = 0
+                         THEN 29 ELSE 28 END
+                  WHEN v1.month IN (4, 6, 9, 11) THEN 30 ELSE 31 END)
+SELECT year, CAST(count(*) AS BIGINT) AS records,
+       CAST(count_if(coalesce(delay > 30 * 86400000000, false)) AS BIGINT) AS late_30d,
+       CAST(count_if(coalesce(delay > 365 * 86400000000, false)) AS BIGINT) AS late_365d,
+       CAST(floor(max(delay) / 86400000000) AS BIGINT) AS max_delay_days
+FROM timed GROUP BY year
+"""
+
+FEED_CHANGE_COUNTS_DAILY_SQL = """
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, change,
+       CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(DISTINCT feed_seq) AS BIGINT) AS messages,
+       CAST(count(DISTINCT (record_id, version)) AS BIGINT) AS changes
+FROM crash_feed GROUP BY 1, 2
+"""
+
+SEVERITY_UPGRADES_SQL = """
+WITH v1 AS (
+  SELECT record_id, arg_min(injury_type, feed_seq) AS first_injury_type
+  FROM crash_feed WHERE version = 1 GROUP BY record_id),
+up AS (
+  SELECT record_id, min(version) AS upgrade_version,
+         arg_min(injury_type, (version, feed_seq)) AS upgraded_to
+  FROM crash_feed
+  WHERE version > 1 AND change = 'update' AND injury_type IN ('Incapacitating', 'Fatal')
+  GROUP BY record_id)
+SELECT v1.record_id, first_injury_type, upgrade_version, upgraded_to
+FROM v1 JOIN up USING (record_id)
+WHERE first_injury_type IS NULL OR first_injury_type NOT IN ('Incapacitating', 'Fatal')
+"""
+
+CHATTY_RECORDS_SQL = """
+SELECT record_id, versions, deliveries, rank FROM (
+  SELECT record_id, CAST(count(DISTINCT version) AS BIGINT) AS versions,
+         CAST(count(*) AS BIGINT) AS deliveries,
+         CAST(rank() OVER (ORDER BY count(DISTINCT version) DESC) AS INTEGER) AS rank
+  FROM crash_feed GROUP BY record_id)
+WHERE rank <= 10
+"""
+
+OUT_OF_ORDER_VERSIONS_SQL = """
+WITH a AS (SELECT record_id, version, min(received_at) AS arrival
+           FROM crash_feed GROUP BY record_id, version)
+SELECT a.record_id, a.version, a.arrival, p.arrival AS previous_arrival
+FROM a JOIN a AS p ON p.record_id = a.record_id AND p.version = a.version - 1
+WHERE a.version > 1 AND a.arrival < p.arrival
+"""
+
+KEYED_SAMPLE_SQL = """
+SELECT * FROM crash_feed
+WHERE substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 8) < '1999999a'
+"""

@@ -224,3 +224,10 @@ UNION ALL
 SELECT 'casualtyPerFactor', NULL, NULL, primary_factor, count
 FROM ({INCAPACITATING_BY_FACTOR_SQL})
 """
+
+FEED_REPORTS_CURRENT_SQL = REPORT_BUNDLE_SQL.replace(
+    "crash_records",
+    """(SELECT * FROM crash_feed
+        QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY version DESC, feed_seq) = 1
+          AND change <> 'delete')""",
+)
