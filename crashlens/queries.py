@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import approx, breakdowns, feed, locations, quality
+from .operators import approx, breakdowns, exports, feed, locations, quality
 from .operators.counting import filter_injury_type, grouped_count, preview, sort_by_count
 from .plans import reports
 from .schema import CRASH_SCHEMA, conform
-from .sources.tables import crash_feed, crash_records
+from .sources.tables import crash_csv_lines, crash_feed, crash_records
 
 # The four reports, their SQL forms and the bundle of all four.
 
@@ -270,3 +270,22 @@ def feed_current_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_sample(spark: SparkSession, folder: str) -> DataFrame:
     return feed.keyed_sample(crash_feed(spark, folder), seed=42, fraction=0.1)
+
+
+# Raw CSV export lines.
+
+
+def csv_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.good_rows(exports.classify_lines(crash_csv_lines(spark, folder)))
+
+
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.quarantined_lines(exports.classify_lines(crash_csv_lines(spark, folder)))
+
+
+def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.file_audit(crash_csv_lines(spark, folder))
+
+
+def duplicate_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.duplicate_files(crash_csv_lines(spark, folder))
