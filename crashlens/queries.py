@@ -9,11 +9,14 @@ unless the query itself has to write or iterate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import approx, breakdowns, exports, feed, locations, quality
 from .operators.counting import filter_injury_type, grouped_count, preview, sort_by_count
-from .plans import reports
+from .operators.lineage import scratch_path
+from .plans import incremental, reports, storage
 from .schema import CRASH_SCHEMA, conform
+from .sources import csv as csv_io
 from .sources.tables import crash_csv_lines, crash_feed, crash_records
 
 # The four reports, their SQL forms and the bundle of all four.
@@ -201,10 +204,6 @@ def location_name_canonicalization(spark: SparkSession, folder: str) -> DataFram
 # Data quality.
 
 
-def crash_row_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.crash_row_problems(crash_records(spark, folder))
-
-
 def weekend_label_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.weekend_label_check(crash_records(spark, folder))
 
@@ -289,3 +288,56 @@ def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return exports.duplicate_files(crash_csv_lines(spark, folder))
+
+
+# Queries that write tables and read them back. Their outputs go to fresh
+# folders under the session's shared checkpoint folder.
+
+
+def crash_table_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_path(spark, "crashes-by-year")
+    storage.write_crash_table_by_year(crash_records(spark, folder), path)
+    return storage.read_crash_table_by_year(spark, path)
+
+
+def crash_row_validation(spark: SparkSession, folder: str) -> DataFrame:
+    checked = quality.crash_row_problems(crash_records(spark, folder))
+    clean, quarantine = scratch_path(spark, "clean"), scratch_path(spark, "quarantine")
+    storage.write_validated(checked, clean, quarantine)
+    return storage.read_validated(spark, clean, quarantine)
+
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_path(spark, "factor-report")
+    report = reports.crashes_by_factor(crash_records(spark, folder))
+    csv_io.write_csv(report, path, header=False, order=["count", "primary_factor"])
+    return spark.read.schema("primary_factor STRING, count BIGINT").csv(path)
+
+
+def csv_sink_header(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_path(spark, "crash-csv")
+    csv_io.write_csv(crash_records(spark, folder), path, header=True)
+    return csv_io.read_crash_csv(spark, path, header=True)
+
+
+def feed_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_path(spark, "current")
+    storage.write_keyed_table(feed.current_state(crash_feed(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def feed_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    store = scratch_path(spark, "feed-merge")
+    # Replaying history: a year of monthly batches per merge step.
+    incremental.incremental_feed_merge(spark, crash_feed(spark, folder), store, per_step=12)
+    return incremental.current_table(spark, store)
+
+
+def incremental_report_merge(spark: SparkSession, folder: str) -> DataFrame:
+    store = scratch_path(spark, "report-store")
+    crashes = crash_records(spark, folder)
+    first = crashes.where(F.col("year") <= 2009)
+    rest = crashes.where(~(F.col("year") <= 2009) | F.col("year").isNull())
+    incremental.merge_report_load(spark, store, first, "years-through-2009")
+    incremental.merge_report_load(spark, store, rest, "later-and-unknown-years")
+    return incremental.stored_reports(spark, store)
