@@ -266,3 +266,39 @@ KEYED_SAMPLE_SQL = """
 SELECT * FROM crash_feed
 WHERE substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 8) < '1999999a'
 """
+
+NEW_RECORD_COUNTS_SQL = """
+SELECT year, collision_type, CAST(count(*) AS BIGINT) AS count FROM (
+  SELECT record_id, arg_min(struct_pack(year, collision_type), feed_seq) AS v
+  FROM crash_feed WHERE version = 1 GROUP BY record_id)
+CROSS JOIN LATERAL (SELECT v.year AS year, v.collision_type AS collision_type)
+GROUP BY year, collision_type
+"""
+
+HOTSPOT_ALERTS_SQL = """
+WITH firsts AS (
+  SELECT record_id, arg_min(struct_pack(year, month, day, reported_location), feed_seq) AS v
+  FROM crash_feed WHERE version = 1 GROUP BY record_id)
+SELECT v.reported_location AS reported_location,
+       try(make_date(v.year, v.month, v.day)) AS crash_date,
+       CAST(count(*) AS BIGINT) AS crashes
+FROM firsts
+WHERE v.reported_location IS NOT NULL AND try(make_date(v.year, v.month, v.day)) IS NOT NULL
+  AND v.year BETWEEN 1 AND 9999
+GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
+MONTHLY_COUNTS_WITH_LATENESS_SQL = """
+WITH firsts AS (
+  SELECT record_id, min(received_at) AS arrival,
+         arg_min(struct_pack(year, month), received_at) AS v
+  FROM crash_feed WHERE version = 1 GROUP BY record_id),
+timed AS (
+  SELECT v.year AS year, v.month AS month,
+         arrival < CAST(make_date(v.year, v.month, 1) + INTERVAL 1 MONTH + INTERVAL 30 DAY
+                        AS TIMESTAMP) AT TIME ZONE 'UTC' AS on_time
+  FROM firsts WHERE v.year BETWEEN 2003 AND 2015 AND v.month BETWEEN 1 AND 12)
+SELECT year, month, CAST(count_if(on_time) AS BIGINT) AS counted,
+       CAST(count_if(NOT on_time) AS BIGINT) AS late
+FROM timed GROUP BY year, month
+"""

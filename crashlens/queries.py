@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, breakdowns, exports, feed, locations, quality
+from .operators import approx, breakdowns, exports, feed, locations, models, quality
 from .operators.counting import filter_injury_type, grouped_count, preview, sort_by_count
 from .operators.lineage import scratch_path
 from .plans import incremental, reports, storage
@@ -341,3 +341,14 @@ def incremental_report_merge(spark: SparkSession, folder: str) -> DataFrame:
     incremental.merge_report_load(spark, store, first, "years-through-2009")
     incremental.merge_report_load(spark, store, rest, "later-and-unknown-years")
     return incremental.stored_reports(spark, store)
+
+
+# Models.
+
+
+def incapacitating_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.risk_model_scores(crash_records(spark, folder), scratch_path(spark, "risk-model"))
+
+
+def crash_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.monthly_forecast(crash_records(spark, folder))
