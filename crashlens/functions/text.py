@@ -9,12 +9,18 @@ UDF; callers apply it to distinct values after counting, never per crash row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Executors run this module's Python functions; ship their code with them
+# so the package need not be installed where the tasks run.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def normal_form_text(value: str | None) -> str | None:

@@ -12,15 +12,21 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 
 from .counting import grouped_count
 
+# Executors run this module's Python functions; ship their code with them
+# so the package need not be installed where the tasks run.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct_locations_per_year(crashes: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct non-null reported locations per year."""

@@ -21,6 +21,7 @@ restart is recognised and skipped, and nothing is applied twice.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,12 +29,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark import cloudpickle
 
 from ..functions.dates import MICROS_PER_DAY, crash_date
 from ..plans import incremental
 from ..plans.reports import BUNDLE_COLUMNS, fine_counts
 from ..schema import CRASH_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, INCAPACITATING, REPORT_NAMES
 
+# Executors run this module's Python functions; ship their code with them
+# so the package need not be installed where the tasks run.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_feed_files(spark: SparkSession, folder: str, files_per_batch: int = 2) -> DataFrame:
     """Change messages as a stream of Parquet files landing in ``folder``."""
