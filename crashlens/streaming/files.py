@@ -37,9 +37,8 @@ def read_export_files(spark: SparkSession, folder: str, files_per_batch: int = 2
     """
     files = (
         spark.readStream.schema(_FILE_SCHEMA)
-        .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_batch)
-        .text(folder)
+        .text(folder, wholetext=True)
         .withColumn("file_name", F.coalesce(F.col("file_name"), F.col("_metadata.file_path")))
     )
     body = F.regexp_replace(F.col("value"), r"\n$", "")
