@@ -22,7 +22,7 @@ from ..operators.feed import CURRENT_COLUMNS
 from ..schema import CRASH_COLUMNS, INCAPACITATING
 from .reports import BUNDLE_COLUMNS, report_bundle
 
-_LEDGER_SCHEMA = "step STRING, state STRING, seq BIGINT"
+_LEDGER_SCHEMA = "step STRING, state STRING, seq BIGINT, kind STRING"
 
 
 def _ledger_path(store: str) -> str:
@@ -35,26 +35,34 @@ def read_ledger(spark: SparkSession, store: str) -> list[tuple[str, str, int]]:
     The ledger holds one short row per applied step, so collecting it is
     bounded by the number of steps, not by the data.
     """
+    return [(step, state, seq) for step, state, seq, _ in _ledger_rows(spark, store)]
+
+
+def _ledger_rows(spark: SparkSession, store: str) -> list[tuple[str, str, int, str]]:
     try:
         rows = spark.read.schema(_LEDGER_SCHEMA).parquet(_ledger_path(store)).collect()
     except AnalysisException:
         return []
-    return sorted(((r["step"], r["state"], r["seq"]) for r in rows), key=lambda r: r[2])
+    out = ((r["step"], r["state"], r["seq"], r["kind"] or "base") for r in rows)
+    return sorted(out, key=lambda r: r[2])
 
 
-def _record_many(spark: SparkSession, store: str, entries: list[tuple[str, str, int]]) -> None:
+def _record_many(spark: SparkSession, store: str, entries: list[tuple[str, str, int]],
+                 kind: str = "base") -> None:
     """Append ledger rows in one small write, built on the JVM side."""
     rows = None
     for step, state, seq in entries:
         row = spark.range(1, numPartitions=1).select(
-            F.lit(step).alias("step"), F.lit(state).alias("state"), F.lit(seq).cast("long").alias("seq")
+            F.lit(step).alias("step"), F.lit(state).alias("state"),
+            F.lit(seq).cast("long").alias("seq"), F.lit(kind).alias("kind"),
         )
         rows = row if rows is None else rows.unionByName(row)
     rows.coalesce(1).write.mode("append").parquet(_ledger_path(store))
 
 
-def _record(spark: SparkSession, store: str, step: str, state: str, seq: int) -> None:
-    _record_many(spark, store, [(step, state, seq)])
+def _record(spark: SparkSession, store: str, step: str, state: str, seq: int,
+            kind: str = "base") -> None:
+    _record_many(spark, store, [(step, state, seq)], kind)
 
 
 def _new_state_path(store: str, step: str) -> str:
@@ -97,6 +105,12 @@ def stored_reports(spark: SparkSession, store: str) -> DataFrame:
 
 
 # The current crash table merged from the change feed in arrival batches.
+#
+# The keyed state is stored merge-on-read: a base table plus one delta per
+# step holding only the records whose version advanced in that step. A step
+# reads just (record_id, version) of the state to decide what advanced, so
+# its cost follows the batch, not the width of the table; every
+# ``compact_every`` deltas the state is folded into a new base.
 
 STATE_COLUMNS = ["record_id", "version", "change", *CRASH_COLUMNS]
 
@@ -124,41 +138,83 @@ def spark_distinct(df: DataFrame) -> list[str]:
     return [r[0] for r in df.distinct().collect()]
 
 
-def apply_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch into the keyed state, never letting an older version win.
-
-    Each record in the batch is reduced to its highest version within the
-    batch (on ties, the earliest batch of a group, then the first delivery);
-    it replaces the stored row only when the stored version is lower. A
-    delete stays in the state as a tombstone that keeps blocking older
-    versions arriving later. ``batch`` may carry a ``_batch`` column giving
-    the arrival order of several consecutive batches merged in one step.
-    """
+def _live_paths(entries: list[tuple[str, str, int, str]]) -> list[str]:
+    """State folders from the last base on, each once, in order."""
+    start = 0
+    for i, (_, _, _, kind) in enumerate(entries):
+        if kind == "base":
+            start = i
+    paths: list[str] = []
+    for _, path, _, _ in entries[start:]:
+        if path not in paths:
+            paths.append(path)
+    return paths
+
+
+def _read_state(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame | None:
+    """The state given by a base and its deltas: each record's highest version."""
+    if not paths:
+        return None
+    parts = spark.read.parquet(*paths)
+    if len(paths) == 1:
+        return parts.select(*columns)
+    others = [c for c in columns if c not in ("record_id",)]
+    newest = F.max_by(F.struct(*others), F.col("version"))
+    return parts.groupBy("record_id").agg(newest.alias("_row")).select("record_id", "_row.*")
+
+
+def state_as_of(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame | None:
+    """The keyed state (deletes included) after the first ``upto`` ledger rows."""
+    entries = _ledger_rows(spark, store)
+    if upto is not None:
+        entries = entries[:upto]
+    return _read_state(spark, _live_paths(entries), STATE_COLUMNS)
+
+
+def _reduce_batch(batch: DataFrame) -> DataFrame:
+    """Each record's highest version in a batch; ties go to the earliest batch
+    of a group (``_batch``), then to the first delivery."""
     if "_batch" not in batch.columns:
         batch = batch.withColumn("_batch", F.lit(0))
     order = F.struct(
         F.col("version"), (-F.col("_batch")).alias("_b"), (-F.col("feed_seq")).alias("_f")
     )
-    incoming = (
+    return (
         batch.groupBy("record_id")
         .agg(F.max_by(F.struct(*STATE_COLUMNS[1:]), order).alias("_row"))
         .select("record_id", "_row.*")
     )
-    if state is None:
+
+
+def advanced_records(known: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The batch's records whose version is higher than the known one, or new.
+
+    ``known`` holds (record_id, version) of the state. A stored version equal
+    to or above the batch's keeps the stored row, so an older version never
+    replaces a newer one and a delete keeps blocking older versions.
+    """
+    incoming = _reduce_batch(batch)
+    if known is None:
         return incoming
-    old = state.alias("o")
-    new = incoming.alias("n")
-    joined = old.join(new, F.col("o.record_id") == F.col("n.record_id"), "full")
-    take_new = F.col("o.record_id").isNull() | (
-        F.col("n.record_id").isNotNull() & (F.col("n.version") > F.col("o.version"))
-    )
-    return joined.select(
-        *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in STATE_COLUMNS]
-    )
+    k = known.select(F.col("record_id").alias("_id"), F.col("version").alias("_known"))
+    joined = incoming.join(k, incoming["record_id"] == k["_id"], "left")
+    return joined.where(
+        F.col("_known").isNull() | (F.col("version") > F.col("_known"))
+    ).select(*STATE_COLUMNS)
+
+
+def apply_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The full keyed state after merging one batch into ``state``."""
+    delta = advanced_records(state.select("record_id", "version") if state is not None else None, batch)
+    if state is None:
+        return delta
+    kept = state.join(delta.select("record_id"), "record_id", "left_anti")
+    return kept.select(*STATE_COLUMNS).unionByName(delta)
 
 
 def merge_feed_batches(spark: SparkSession, store: str, batches: Iterable[tuple[str, DataFrame]],
-                       stop_after: int | None = None, per_step: int = 1) -> int:
+                       stop_after: int | None = None, per_step: int = 1,
+                       compact_every: int = 16) -> int:
     """Apply feed batches in order to the keyed state kept under ``store``.
 
     Batches already recorded in the ledger are skipped, so a rerun after a
@@ -169,27 +225,36 @@ def merge_feed_batches(spark: SparkSession, store: str, batches: Iterable[tuple[
     ``stop_after`` applies at most that many new batches, to stop a run
     partway. Returns the number of batches applied by this call.
     """
-    ledger = read_ledger(spark, store)
-    done = {step for step, _, _ in ledger}
-    state_path = ledger[-1][1] if ledger else None
-    seq = len(ledger)
+    entries = _ledger_rows(spark, store)
+    done = {step for step, _, _, _ in entries}
     applied = 0
     pending: list[tuple[str, DataFrame]] = []
 
     def flush() -> None:
-        nonlocal state_path, seq, applied, pending
+        nonlocal entries, applied, pending
         if not pending:
             return
         group = None
         for i, (_, batch) in enumerate(pending):
             part = batch.select(*STATE_COLUMNS, "feed_seq").withColumn("_batch", F.lit(i))
             group = part if group is None else group.unionByName(part)
-        state = spark.read.parquet(state_path) if state_path else None
-        new_path = _new_state_path(store, pending[-1][0])
-        apply_batch(state, group).write.parquet(new_path)
-        _record_many(spark, store, [(step, new_path, seq + i) for i, (step, _) in enumerate(pending)])
-        state_path, seq, applied = new_path, seq + len(pending), applied + len(pending)
+        paths = _live_paths(entries)
+        known = _read_state(spark, paths, ["record_id", "version"])
+        delta_path = _new_state_path(store, pending[-1][0])
+        advanced_records(known, group).write.parquet(delta_path)
+        seq = len(entries)
+        rows = [(step, delta_path, seq + i) for i, (step, _) in enumerate(pending)]
+        _record_many(spark, store, rows, "delta")
+        entries = entries + [(s, p, q, "delta") for s, p, q in rows]
+        applied += len(pending)
         pending = []
+        deltas = len(_live_paths(entries)) - 1
+        if deltas >= compact_every:
+            base_path = _new_state_path(store, "compacted")
+            _read_state(spark, _live_paths(entries), STATE_COLUMNS).write.parquet(base_path)
+            step = f"compacted-{len(entries)}"
+            _record(spark, store, step, base_path, len(entries), "base")
+            entries = entries + [(step, base_path, len(entries), "base")]
 
     for step, batch in batches:
         if step in done:
@@ -205,10 +270,9 @@ def merge_feed_batches(spark: SparkSession, store: str, batches: Iterable[tuple[
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
     """The live rows of the merged state: one per record, deletes left out."""
-    ledger = read_ledger(spark, store)
-    if not ledger:
+    state = state_as_of(spark, store)
+    if state is None:
         raise FileNotFoundError(f"no batch has been merged into {store}")
-    state = spark.read.parquet(ledger[-1][1])
     return state.where(F.col("change") != "delete").select(*CURRENT_COLUMNS)
 
 

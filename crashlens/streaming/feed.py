@@ -129,33 +129,28 @@ def feed_reports(stream: DataFrame, out: str, checkpoint: str,
         step = f"batch-{batch_id:012d}"
         if _already_done(spark, report_store, batch_id):
             return
-        ledger = incremental.read_ledger(spark, state_store)
-        steps = [s for s, _, _ in ledger]
+        entries = incremental._ledger_rows(spark, state_store)
+        steps = [e[0] for e in entries]
         if step in steps:
             # The state step of this batch was written before a stop; compare
             # against the state it was merged into.
             i = steps.index(step)
-            old_path = ledger[i - 1][1] if i > 0 else None
-            new_path = ledger[i][1]
+            old = incremental.state_as_of(spark, state_store, upto=i)
         else:
-            old_path = ledger[-1][1] if ledger else None
+            old = incremental.state_as_of(spark, state_store)
             incremental.merge_feed_batches(spark, state_store, [(step, batch)])
-            new_path = incremental.read_ledger(spark, state_store)[-1][1]
-        keys = batch.select("record_id").distinct()
+            entries = incremental._ledger_rows(spark, state_store)
+            i = [e[0] for e in entries].index(step)
         cols = ["record_id", "version", "change", *CRASH_COLUMNS]
-        new = spark.read.parquet(new_path).join(keys, "record_id", "left_semi").select(*cols)
-        if old_path is None:
-            moved, taken_back = new, None
+        # The step's delta holds exactly the records whose version advanced.
+        moved = spark.read.parquet(entries[i][1]).select(*cols)
+        if old is None:
+            taken_back = None
         else:
-            old = spark.read.parquet(old_path).join(keys, "record_id", "left_semi")
-            o = old.select(*[F.col(c).alias(f"o_{c}") for c in cols])
-            joined = new.join(o, new["record_id"] == o["o_record_id"], "left").where(
-                F.col("o_record_id").isNull() | (F.col("version") != F.col("o_version"))
+            previous = old.join(moved.select("record_id"), "record_id", "left_semi")
+            taken_back = previous.where(F.col("change") != "delete").select(*CRASH_COLUMNS).withColumn(
+                "sign", F.lit(-1)
             )
-            moved = joined.select(*cols)
-            taken_back = joined.where(
-                F.col("o_record_id").isNotNull() & (F.col("o_change") != "delete")
-            ).select(*[F.col(f"o_{c}").alias(c) for c in CRASH_COLUMNS]).withColumn("sign", F.lit(-1))
         signed = moved.where(F.col("change") != "delete").select(*CRASH_COLUMNS).withColumn(
             "sign", F.lit(1)
         )

@@ -174,7 +174,7 @@ def test_feed_merge_in_batches_restarts(spark, odd, scratch_dir, per_step, befor
     rest = incremental.incremental_feed_merge(spark, feed, store, per_step=per_step)
     assert rest > 0
     assert incremental.incremental_feed_merge(spark, feed, store, per_step=per_step) == 0
-    steps = [s for s, _, _ in incremental.read_ledger(spark, store)]
+    steps = [s for s, _, _ in incremental.read_ledger(spark, store) if not s.startswith("compacted-")]
     assert len(steps) == len(set(steps)) == first + rest
     assert_same_bag(
         incremental.current_table(spark, store).collect(),
