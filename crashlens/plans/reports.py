@@ -231,3 +231,20 @@ FEED_REPORTS_CURRENT_SQL = REPORT_BUNDLE_SQL.replace(
         QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY version DESC, feed_seq) = 1
           AND change <> 'delete')""",
 )
+
+FILTER_INCAPACITATING_SQL = """
+SELECT * FROM crash_records WHERE injury_type = 'Incapacitating'
+"""
+
+CONFORM_FEED_SQL = """
+SELECT year, month, day, weekend, hour, collision_type, injury_type, primary_factor,
+       reported_location, latitude, longitude
+FROM crash_feed
+"""
+
+YEAR_TYPE_COUNTS_ASCENDING_SQL = CRASHES_BY_YEAR_AND_TYPE_SQL + "ORDER BY count"
+
+FACTOR_COUNTS_DESCENDING_SQL = """
+SELECT primary_factor, CAST(count(*) AS BIGINT) AS count
+FROM crash_records GROUP BY primary_factor ORDER BY count DESC
+"""
