@@ -109,7 +109,7 @@ def read_written_reports(spark: SparkSession, sink_kind: str, sink: str,
     named = {}
     for name in REPORT_NAMES:
         if kind == "csv":
-            named[name] = spark.read.schema(schemas[name]).csv(f"{sink.rstrip('/')}/{name}")
+            named[name] = csv_io.read_csv(spark, f"{sink.rstrip('/')}/{name}", schemas[name])
         else:
             named[name] = jdbc_io.read_table(spark, conn, name)
     return stack_reports(named)

@@ -311,7 +311,7 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "factor-report")
     report = reports.crashes_by_factor(crash_records(spark, folder))
     csv_io.write_csv(report, path, header=False, order=["count", "primary_factor"])
-    return spark.read.schema("primary_factor STRING, count BIGINT").csv(path)
+    return csv_io.read_csv(spark, path, "primary_factor STRING, count BIGINT")
 
 
 def csv_sink_header(spark: SparkSession, folder: str) -> DataFrame:

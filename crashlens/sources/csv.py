@@ -10,6 +10,10 @@ The sink writes one part file by default and fails when the target folder
 exists. Spark's default text options apply unless overridden: the writer
 strips outer white space and writes an empty string as ``""``, which reads
 back as null.
+
+Both sides quote the common way: a double quote inside a quoted field is
+written, and read, as two double quotes (Spark's own default escapes it
+with a backslash instead, which other CSV tools do not read).
 """
 
 from __future__ import annotations
@@ -20,25 +24,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from ..schema import CRASH_SCHEMA
 
+# A quote inside a quoted field is doubled.
+QUOTING = {"quote": '"', "escape": '"'}
 
-def read_crash_csv(spark: SparkSession, path: str | Sequence[str], header: bool = False,
-                   options: dict[str, str] | None = None) -> DataFrame:
-    """Read crash CSV files with the fixed schema, permissively.
 
-    ``path`` may be a file, a folder (searched recursively) or a list of
-    them, on any file system Spark can reach.
-    """
+def read_csv(spark: SparkSession, path: str | Sequence[str], schema, header: bool = False,
+             options: dict[str, str] | None = None) -> DataFrame:
+    """Read CSV files with a fixed schema, the library's quoting and permissive parsing."""
     reader = (
-        spark.read.schema(CRASH_SCHEMA)
+        spark.read.schema(schema)
         .option("header", str(bool(header)).lower())
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
     )
-    for key, value in (options or {}).items():
+    for key, value in {**QUOTING, **(options or {})}.items():
         reader = reader.option(key, value)
     return reader.csv(path if isinstance(path, str) else list(path))
 
 
+def read_crash_csv(spark: SparkSession, path: str | Sequence[str], header: bool = False,
+                   options: dict[str, str] | None = None) -> DataFrame:
+    """Read crash CSV files with the fixed schema, permissively.
+
+    ``path`` may be a file, a folder (searched recursively) or a list of
+    them, on any file system Spark can reach.
+    """
+    return read_csv(spark, path, CRASH_SCHEMA, header, options)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False,
               order: Sequence[str | Column] | None = None, files: int | None = 1,
               options: dict[str, str] | None = None, mode: str = "errorifexists") -> None:
@@ -53,6 +66,6 @@ def write_csv(df: DataFrame, path: str, header: bool = False,
     if order:
         out = out.sortWithinPartitions(*order)
     writer = out.write.mode(mode).option("header", str(bool(header)).lower())
-    for key, value in (options or {}).items():
+    for key, value in {**QUOTING, **(options or {})}.items():
         writer = writer.option(key, value)
     writer.csv(path)

@@ -40,7 +40,7 @@ def test_csv_sink_one_ordered_file_and_refuses_existing(spark, sf0001, scratch_d
     csv_io.write_csv(report, path, order=["count", "primary_factor"])
     files = _part_files(path)
     assert len(files) == 1
-    back = spark.read.schema("primary_factor STRING, count BIGINT").csv(path)
+    back = csv_io.read_csv(spark, path, "primary_factor STRING, count BIGINT")
     assert as_bag(back.collect()) == as_bag(_strip(r) for r in report.collect())
     with open(files[0]) as fh:
         first = fh.readline()
@@ -64,14 +64,14 @@ def test_csv_sink_header_round_trip(spark, sf0001, scratch_dir):
 
 
 def test_lossless_csv_options_keep_text(spark, scratch_dir):
-    df = spark.createDataFrame([(" a ", 1), ("", 2), (None, 3)], "k STRING, n INT")
+    df = spark.createDataFrame([(" a ", 1), ("", 2), (None, 3), ('say "hi", then go', 4)], "k STRING, n INT")
     default = os.path.join(scratch_dir, "default")
     csv_io.write_csv(df, default)
-    back = spark.read.schema("k STRING, n INT").csv(default)
-    assert as_bag(back.collect()) == as_bag([("a", 1), (None, 2), (None, 3)])
+    back = csv_io.read_csv(spark, default, "k STRING, n INT")
+    assert as_bag(back.collect()) == as_bag([("a", 1), (None, 2), (None, 3), ('say "hi", then go', 4)])
     exact = os.path.join(scratch_dir, "exact")
     csv_io.write_csv(df, exact, options=LOSSLESS)
-    back = spark.read.schema("k STRING, n INT").options(**LOSSLESS).csv(exact)
+    back = csv_io.read_csv(spark, exact, "k STRING, n INT", options=LOSSLESS)
     assert as_bag(back.collect()) == as_bag(df.collect())
 
 
