@@ -274,12 +274,20 @@ def keyed_sample(spark: SparkSession, folder: str) -> DataFrame:
 # Raw CSV export lines.
 
 
+def _ingest_tables(spark: SparkSession, folder: str) -> tuple[str, str]:
+    crashes, quarantine = scratch_path(spark, "ingested"), scratch_path(spark, "quarantine")
+    storage.write_ingested(exports.classify_lines(crash_csv_lines(spark, folder)), crashes, quarantine)
+    return crashes, quarantine
+
+
 def csv_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.good_rows(exports.classify_lines(crash_csv_lines(spark, folder)))
+    crashes, _ = _ingest_tables(spark, folder)
+    return spark.read.parquet(crashes)
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.quarantined_lines(exports.classify_lines(crash_csv_lines(spark, folder)))
+    _, quarantine = _ingest_tables(spark, folder)
+    return spark.read.parquet(quarantine)
 
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
