@@ -41,14 +41,24 @@ def dedup_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def record_version_history(feed: DataFrame) -> DataFrame:
-    """Versions, deliveries, first and last arrival and deletion per record."""
-    return feed.groupBy("record_id").agg(
-        F.count_distinct("version").alias("versions"),
+    """Versions, deliveries, first and last arrival and deletion per record.
+
+    Deliveries are first counted per (record_id, version) and then rolled up
+    per record, two partial aggregates instead of a distinct count.
+    """
+    per_version = feed.groupBy("record_id", "version").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("received_at").alias("first"),
+        F.max("received_at").alias("last"),
+        F.bool_or(F.col("change") == "delete").alias("deleted"),
+    )
+    return per_version.groupBy("record_id").agg(
+        F.count(F.lit(1)).alias("versions"),
         F.max("version").alias("max_version"),
-        F.count(F.lit(1)).alias("deliveries"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-        F.coalesce(F.bool_or(F.col("change") == "delete"), F.lit(False)).alias("deleted"),
+        F.sum("n").cast("long").alias("deliveries"),
+        F.min("first").alias("first_received_at"),
+        F.max("last").alias("last_received_at"),
+        F.coalesce(F.bool_or("deleted"), F.lit(False)).alias("deleted"),
     )
 
 
@@ -103,11 +113,23 @@ def late_delivery_report(feed: DataFrame) -> DataFrame:
 
 
 def change_counts_daily(feed: DataFrame) -> DataFrame:
-    """Feed traffic per UTC arrival day and change kind."""
-    return feed.groupBy(utc_date("received_at").alias("day"), "change").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("feed_seq").alias("messages"),
-        F.count_distinct("record_id", "version").alias("changes"),
+    """Feed traffic per UTC arrival day and change kind.
+
+    Counted in three rolled-up steps (per message, per change, per day and
+    kind), each a partial aggregate, rather than with distinct counts that
+    would expand every feed row.
+    """
+    keyed = feed.select(utc_date("received_at").alias("day"), "change", "record_id", "version", "feed_seq")
+    per_message = keyed.groupBy("day", "change", "record_id", "version", "feed_seq").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_change = per_message.groupBy("day", "change", "record_id", "version").agg(
+        F.count(F.lit(1)).alias("messages"), F.sum("n").alias("deliveries")
+    )
+    return per_change.groupBy("day", "change").agg(
+        F.sum("deliveries").cast("long").alias("deliveries"),
+        F.sum("messages").cast("long").alias("messages"),
+        F.count(F.lit(1)).alias("changes"),
     )
 
 
@@ -135,9 +157,10 @@ def severity_upgrades(feed: DataFrame) -> DataFrame:
 
 def chatty_records(feed: DataFrame, k: int = 10) -> DataFrame:
     """The records with the most versions, every tie at the tenth kept."""
-    per_record = feed.groupBy("record_id").agg(
-        F.count_distinct("version").alias("versions"),
-        F.count(F.lit(1)).alias("deliveries"),
+    per_version = feed.groupBy("record_id", "version").agg(F.count(F.lit(1)).alias("n"))
+    per_record = per_version.groupBy("record_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("n").cast("long").alias("deliveries"),
     )
     return top_k_with_ties(per_record, k, value="versions").select(
         "record_id", "versions", "deliveries", "rank"
