@@ -103,6 +103,9 @@ def fine_counts(crashes: DataFrame, severity: str = INCAPACITATING) -> DataFrame
 
 def reports_from_fine(fine: DataFrame) -> dict[str, DataFrame]:
     """Roll the fine counts up into the four reports, keyed by output name."""
+    # Every rollup reads both counts, so column pruning cannot split the fine
+    # aggregate in two and all four reports share one scan of the input.
+    fine = fine.where((F.col("severe") >= 0) & (F.col("count") > 0))
     a1 = fine.groupBy("year", "collision_type").agg(F.sum("count").alias("count"))
     a2 = fine.groupBy("year", "primary_factor").agg(F.sum("count").alias("count"))
     a3 = fine.groupBy("primary_factor").agg(F.sum("count").alias("count"))

@@ -203,3 +203,12 @@ def test_report_plan_is_pruned_and_pushed(spark, sf001):
     assert "PushedFilters: [IsNotNull(injury_type), EqualTo(injury_type,Incapacitating)]" in plan
     assert "ReadSchema: struct<injury_type:string,primary_factor:string>" in plan
     assert "Python" not in plan
+
+
+def test_bundle_scans_the_input_once(spark, sf001):
+    bundle = R.report_bundle(crash_records(spark, sf001))
+    bundle.collect()
+    plan = bundle._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
+    assert final.count("ReusedExchange") == 3
