@@ -44,7 +44,13 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(train: DataFrame, reg: float = 0.01):
-    """Fit the severity pipeline on labelled rows; returns a PipelineModel."""
+    """Fit the severity pipeline on labelled rows; returns a PipelineModel.
+
+    Every feature is categorical, so the rows are first counted per feature
+    combination and label; the regression is fitted on those counts as
+    weights. The weighted likelihood equals the per-row one, and the
+    optimiser's passes run over the combinations instead of every crash.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -56,9 +62,13 @@ def fit_risk_model(train: DataFrame, reg: float = 0.01):
         StringIndexer(inputCols=inputs, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                           regParam=reg, maxIter=50),
     ]
-    return Pipeline(stages=stages).fit(_features(train))
+    counted = _features(train).groupBy(*inputs, "label").agg(
+        F.count(F.lit(1)).cast("double").alias("weight")
+    )
+    return Pipeline(stages=stages).fit(counted)
 
 
 def score(model, rows: DataFrame) -> DataFrame:
