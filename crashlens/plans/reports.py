@@ -251,3 +251,22 @@ FACTOR_COUNTS_DESCENDING_SQL = """
 SELECT primary_factor, CAST(count(*) AS BIGINT) AS count
 FROM crash_records GROUP BY primary_factor ORDER BY count DESC
 """
+
+REPORT_CONSISTENCY_CHECK_SQL = """
+WITH n AS (SELECT count(*) AS n FROM crash_records),
+a1 AS (SELECT year, collision_type, count(*) AS c FROM crash_records GROUP BY ALL),
+a2 AS (SELECT year, primary_factor, count(*) AS c FROM crash_records GROUP BY ALL),
+a3 AS (SELECT primary_factor, count(*) AS c FROM crash_records GROUP BY ALL),
+a4 AS (SELECT primary_factor, count(*) AS c FROM crash_records
+       WHERE injury_type = 'Incapacitating' GROUP BY ALL),
+a2f AS (SELECT primary_factor, sum(c) AS c FROM a2 GROUP BY ALL)
+SELECT 'a1_sum' AS law, coalesce((SELECT sum(c) FROM a1), 0) = (SELECT n FROM n) AS holds
+UNION ALL SELECT 'a2_sum', coalesce((SELECT sum(c) FROM a2), 0) = (SELECT n FROM n)
+UNION ALL SELECT 'a3_sum', coalesce((SELECT sum(c) FROM a3), 0) = (SELECT n FROM n)
+UNION ALL SELECT 'a2_years_equal_a3', coalesce((
+  SELECT bool_and(coalesce(a2f.c = a3.c, false))
+  FROM a2f FULL JOIN a3 ON a2f.primary_factor IS NOT DISTINCT FROM a3.primary_factor), true)
+UNION ALL SELECT 'a4_within_a3', coalesce((
+  SELECT bool_and(coalesce(a4.c <= a3.c, false))
+  FROM a4 LEFT JOIN a3 ON a4.primary_factor IS NOT DISTINCT FROM a3.primary_factor), true)
+"""
