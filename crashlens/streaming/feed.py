@@ -225,7 +225,15 @@ def appended_table(spark: SparkSession, out: str, schema: str | None = None) ->
 
 
 def _first_versions(stream: DataFrame) -> DataFrame:
-    return stream.where(F.col("version") == 1).dropDuplicates(["record_id"])
+    """Each record's first version-1 delivery, passed on once.
+
+    Seen records are kept in the state store; within a micro-batch the
+    delivery with the smallest feed_seq (the earliest) is the one kept, so
+    repeated or differing copies of version 1 never decide the result.
+    """
+    return stream.where(F.col("version") == 1).groupBy("record_id").applyInPandasWithState(
+        _first_delivery, FEED_SCHEMA, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def new_record_counts(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
