@@ -312,40 +312,100 @@ def _count_month(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         state.setTimeoutTimestamp(deadline // 1000)
 
 
+_ARRIVAL_SCHEMA = "record_id LONG, year INT, month INT, arrival_us LONG"
+_OPEN_SCHEMA = "year INT, month INT, counted LONG, clock LONG"
+
+
+def _earliest_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A record's earliest version-1 arrival, passed on the first time it is seen."""
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    state.update((True,))
+    yield rows.nsmallest(1, "arrival_us")
+
+
+def _deadline_us():
+    """First instant (UTC) of the month after (year, month), plus 30 days, in microseconds."""
+    following = F.add_months(F.make_date(F.col("year"), F.col("month"), F.lit(1)), 1)
+    return (F.unix_date(following).cast("long") + 30) * MICROS_PER_DAY
+
+
 def monthly_counts_with_lateness(stream: DataFrame, out: str, checkpoint: str,
                                  first_year: int = 2003, last_year: int = 2015,
                                  once: bool = True) -> StreamingQuery:
     """New records per crash month; months close 30 days after they end.
 
-    Each record counts once, by its first version-1 delivery. A month's
-    on-time count is held in state until the arrival-time watermark passes
-    the month's deadline, then emitted and dropped; records arriving after
-    the deadline are emitted apart as late. Only open months keep state.
+    Each record counts once, by its earliest version-1 delivery, kept by a
+    state operator keyed by record_id. The sink holds the on-time counts of
+    open months and the arrival-time clock (the latest arrival seen) in a
+    small ledgered table; a month is emitted and dropped from it once the
+    clock passes the month's deadline, and records arriving after their
+    month's deadline are emitted apart as late. Only open months are held.
     """
-    firsts = (
-        stream.where(
-            (F.col("version") == 1)
-            & F.col("year").between(first_year, last_year)
-            & F.col("month").between(1, 12)
-        )
-        .withWatermark("received_at", "0 seconds")
-        .dropDuplicates(["record_id"])
-        .select("year", "month", "received_at", F.unix_micros("received_at").alias("arrival_us"))
-    )
-    counted = firsts.groupBy("year", "month").applyInPandasWithState(
-        _count_month, _MONTH_OUT, _MONTH_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    candidates = stream.where(F.col("version") == 1).select(
+        "record_id", "year", "month", F.unix_micros("received_at").alias("arrival_us")
     )
+    # The earliest version-1 delivery decides; its month must then be valid.
+    firsts = candidates.groupBy("record_id").applyInPandasWithState(
+        _earliest_arrival, _ARRIVAL_SCHEMA, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
+    ).where(F.col("year").between(first_year, last_year) & F.col("month").between(1, 12))
+    open_store = f"{out.rstrip('/')}/_open"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def close_months(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        step = f"batch-{batch_id:012d}"
         if _already_done(spark, out, batch_id):
             return
-        step = f"batch-{batch_id:012d}"
-        path = incremental._new_state_path(out, step)
-        batch.write.parquet(path)
-        incremental._record(spark, out, step, path, batch_id)
+        entries = incremental._ledger_rows(spark, open_store)
+        steps = [e[0] for e in entries]
+        upto = steps.index(step) if step in steps else len(entries)
+        held = spark.read.parquet(entries[upto - 1][1]) if upto else None
+        rows = batch.withColumn("deadline", _deadline_us())
+        per_month = rows.groupBy("year", "month").agg(
+            F.count_if(F.col("arrival_us") < F.col("deadline")).alias("on_time"),
+            F.count_if(F.col("arrival_us") >= F.col("deadline")).alias("late"),
+            F.max("arrival_us").alias("latest"),
+        )
+        if held is not None:
+            previous = held.where(F.col("year").isNotNull()).select(
+                "year", "month", F.col("counted").alias("on_time"),
+                F.lit(0).cast("long").alias("late"), F.col("clock").alias("latest"),
+            )
+            per_month = per_month.unionByName(previous)
+        # The clock is a single number: the latest arrival seen so far.
+        clock_rows = per_month.agg(F.max("latest").alias("clock"))
+        if held is not None:
+            clock_rows = clock_rows.unionByName(held.agg(F.max("clock").alias("clock")))
+        clock = clock_rows.agg(F.max("clock")).first()[0]
+        totals = per_month.groupBy("year", "month").agg(
+            F.sum("on_time").cast("long").alias("counted"), F.sum("late").cast("long").alias("late")
+        ).withColumn("deadline", _deadline_us()).persist()
+        try:
+            if step not in steps:
+                still_open = totals.where(F.col("deadline") > F.lit(clock)).select(
+                    "year", "month", "counted", F.lit(clock).cast("long").alias("clock")
+                )
+                marker = spark.range(1).select(
+                    F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
+                    F.lit(0).cast("long").alias("counted"), F.lit(clock).cast("long").alias("clock"),
+                )
+                path = incremental._new_state_path(open_store, step)
+                still_open.unionByName(marker).coalesce(1).write.parquet(path)
+                incremental._record(spark, open_store, step, path, len(entries))
+            closed = totals.where(F.col("deadline") <= F.lit(clock)).select(
+                "year", "month", "counted", F.lit(0).cast("long").alias("late")
+            )
+            late = totals.where(F.col("late") > 0).select(
+                "year", "month", F.lit(0).cast("long").alias("counted"), "late"
+            )
+            path = incremental._new_state_path(out, step)
+            closed.unionByName(late).where((F.col("counted") > 0) | (F.col("late") > 0)).write.parquet(path)
+            incremental._record(spark, out, step, path, batch_id)
+        finally:
+            totals.unpersist()
 
-    return _start(counted, checkpoint, write, once=once)
+    return _start(firsts, checkpoint, close_months, once=once)
 
 
 def monthly_counts_table(spark: SparkSession, out: str) -> DataFrame:
