@@ -138,3 +138,16 @@ def test_csv_stream_ingest_and_reports(spark, sf0001, scratch_dir):
 
     want = R.report_bundle(exports.good_rows(classified))
     assert_same_bag(stored_reports(spark, f"{out2}/reports").collect(), want.collect())
+
+
+def test_monthly_counts_survive_a_restart(spark, sf0001, scratch_dir, feed_files):
+    path, years = feed_files
+    out, ckpt = os.path.join(scratch_dir, "monthly"), os.path.join(scratch_dir, "monthly-ckpt")
+    _run(feed_stream.monthly_counts_with_lateness(feed_stream.read_feed_files(spark, path), out, ckpt))
+    _restart_with_rest(spark, sf0001, path, years)
+    _run(feed_stream.monthly_counts_with_lateness(feed_stream.read_feed_files(spark, path), out, ckpt))
+    _run(feed_stream.monthly_counts_with_lateness(feed_stream.read_feed_files(spark, path), out, ckpt))
+    assert_same_bag(
+        feed_stream.monthly_counts_table(spark, out).collect(),
+        duckdb_rows(sf0001, feed_ops.MONTHLY_COUNTS_WITH_LATENESS_SQL),
+    )
