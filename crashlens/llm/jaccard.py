@@ -288,9 +288,9 @@ def _linked(pairs: DataFrame, source: DataFrame) -> DataFrame:
 def _across_components(lists: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs of document ids on one list and in different components that may link."""
     members = (
-        lists.join(sets, "name")
+        lists.join(sets.select("name", "doc"), "name")
         .join(components, F.col("doc") == F.col("node"), "left")
-        .select("key", "doc", "size", "sketch", F.coalesce("component", "doc").alias("component"))
+        .select("key", "doc", F.coalesce("component", "doc").alias("component"))
     )
     mixed = (
         members.groupBy("key")
@@ -298,8 +298,10 @@ def _across_components(lists: DataFrame, sets: DataFrame, components: DataFrame)
         .where("low <> high")
         .select("key", F.ceil(F.col("members") / BLOCK_SETS).cast("int").alias("blocks"))
     )
+    # Sketches are wide, so only sets that still have someone to meet get theirs.
     blocks = (
         members.join(mixed, "key")
+        .join(sets.select("doc", "size", "sketch"), "doc")
         .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
