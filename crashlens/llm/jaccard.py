@@ -230,7 +230,7 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _linked(pairs: DataFrame, source: DataFrame) -> DataFrame:
     """Those pairs (a, b) of documents whose full shingle sets link."""
     pairs = cut_lineage(pairs.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(64)).cast("int")))
-    needed = cut_lineage(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"))
+    needed = pairs.select("a").union(pairs.select("b")).toDF("doc_id")
     # A bitmap of fixed size keeps most other documents out of the join.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
     marks = {
@@ -252,18 +252,13 @@ def _linked(pairs: DataFrame, source: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column(0), found], ["doc_id", "shingles"])
 
     id_type = StructType([source.schema["doc_id"]]).simpleString()[len("struct<") : -1]
-    sets = (
-        source.select("doc_id", F.bitmap_bucket_number(place), F.bitmap_bit_position(place), "text")
-        .mapInArrow(shingles, f"{id_type}, shingles binary")
-        .join(needed, "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
+    sets = source.select("doc_id", F.bitmap_bucket_number(place), F.bitmap_bit_position(place), "text").mapInArrow(
+        shingles, f"{id_type}, shingles binary"
     )
-    sets = cut_lineage(sets)
     # Each block of a set's partners follows the set itself, so a task holds one set at a time.
-    heads = pairs.select("a", "block").distinct().join(sets, F.col("a") == F.col("doc_id"))
-    partners = pairs.join(sets, F.col("b") == F.col("doc_id"))
-    rows = heads.select("a", "block", F.lit(None).cast(source.schema["doc_id"].dataType).alias("b"), "shingles")
-    rows = rows.unionByName(partners.select("a", "block", "b", "shingles"))
+    heads = pairs.select(F.col("a").alias("doc_id"), "a", "block").distinct()
+    heads = heads.withColumn("b", F.lit(None).cast(source.schema["doc_id"].dataType))
+    rows = heads.unionByName(pairs.select(F.col("b").alias("doc_id"), "a", "block", "b")).join(sets, "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.zeros(0, np.uint64)
