@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,16 +73,30 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0])
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of 1024 groups of shingles, whether the set has an odd number of them.
+def sketch(shingles: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    """For each of 64 * ``words`` groups of shingles, whether the set has an odd number of them.
 
     Two sets differ in at least as many shingles as their sketches in bits.
     """
-    groups = (shingles >> np.uint64(20)).astype(np.int64) & (64 * SKETCH_WORDS - 1)
-    odd = np.bincount(groups, minlength=64 * SKETCH_WORDS).astype(np.uint8) & 1
+    groups = (shingles >> np.uint64(20)).astype(np.int64) & (64 * words - 1)
+    odd = np.bincount(groups, minlength=64 * words).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
 
 
+def full_sketch(shingles: np.ndarray) -> bytes:
+    """A sketch with at least as many groups as the set has shingles, so that it tells large sets apart too."""
+    return sketch(shingles, max(SKETCH_WORDS, 1 << (max(len(shingles) - 1, 1) // 64).bit_length())).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """In how many shingles two sets differ at least, by their full sketches."""
+    one, other = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    size = min(len(one), len(other))
+    # Groups of a longer sketch fall together modulo the shorter one's number.
+    one, other = (np.bitwise_xor.reduce(x.reshape(-1, size), axis=0) for x in (one, other))
+    return int(np.bitwise_count(one ^ other).sum())
+
+
 def _signed(values: list[int] | np.ndarray) -> np.ndarray:
     return np.array(values, np.uint64).view(np.int64)
 
@@ -112,12 +126,13 @@ def _describe(source: DataFrame, id_type: str) -> DataFrame:
                     pa.array(np.append([len(s) for s in sets], counts), pa.int64()),
                     pa.array(np.append(_signed(names), shingles.view(np.int64))),
                     sketches,
+                    pa.concat_arrays([pa.array(map(full_sketch, sets), pa.binary()), pa.nulls(blank, pa.binary())]),
                     pa.array(np.arange(rows + blank) >= rows),
                 ],
-                ["doc_id", "size", "name", "sketch", "common"],
+                ["doc_id", "size", "name", "sketch", "full", "common"],
             )
 
-    return source.mapInArrow(describe, f"{id_type}, size long, name long, sketch array<long>, common boolean")
+    return source.mapInArrow(describe, f"{id_type}, size long, name long, sketch array<long>, full binary, common boolean")
 
 
 class ShingleOrder:
@@ -209,22 +224,25 @@ def _with_pivots(lists: DataFrame) -> DataFrame:
     return ordered.select("key", "name").mapInArrow(pair, "key long, name long, pivot long")
 
 
-def _may_link(sketch_a: Column, size_a: Column, sketch_b: Column, size_b: Column) -> Column:
-    """Whether sizes and sketches allow a link: at most a seventh of all shingles may differ."""
-    bits = F.aggregate(
-        F.zip_with(sketch_a, sketch_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those pairs (a, b) of documents whose sizes and full sketches allow a link.
+
+    At most a seventh of both sets' shingles together may differ.
+    """
+    sides = [sets.select(F.col("doc").alias(x), F.col("size").alias(f"size_{x}"), F.col("full").alias(f"full_{x}")) for x in "ab"]
+    joined = pairs.join(sides[0], "a").join(sides[1], "b").where(
+        4 * F.least("size_a", "size_b") >= 3 * F.greatest("size_a", "size_b")
     )
-    return (4 * F.least(size_a, size_b) >= 3 * F.greatest(size_a, size_b)) & (7 * bits <= size_a + size_b)
 
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            differ = map(least_difference, batch.column(4).to_pylist(), batch.column(5).to_pylist())
+            kept = 7 * np.fromiter(differ, np.int64, batch.num_rows) <= sizes
+            yield batch.select([0, 1]).filter(pa.array(kept))
 
-def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set names that may link, as pairs of the sets' smallest document ids."""
-    a = sets.select(*[F.col(c).alias(f"{c}_a") for c in sets.columns])
-    b = sets.select(*[F.col(c).alias(f"{c}_b") for c in sets.columns])
-    joined = pairs.join(a, F.col("a") == F.col("name_a")).join(b, F.col("b") == F.col("name_b"))
-    return joined.where(
-        _may_link(F.col("sketch_a"), F.col("size_a"), F.col("sketch_b"), F.col("size_b"))
-    ).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
+    result = StructType([joined.schema["a"], joined.schema["b"]])
+    return joined.select("a", "b", "size_a", "size_b", "full_a", "full_b").mapInArrow(close, result)
 
 
 def _linked(pairs: DataFrame, source: DataFrame) -> DataFrame:
@@ -345,11 +363,11 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     id_type = StructType([source.schema["doc_id"]]).simpleString()[len("struct<") : -1]
     described = cut_lineage(_describe(source, id_type))
-    documents = described.where("NOT common").select("doc_id", "size", "name", "sketch")
+    documents = described.where("NOT common").drop("common")
     sets = cut_lineage(
         documents.where("size > 0")
         .groupBy("name")
-        .agg(F.min("doc_id").alias("doc"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+        .agg(F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("size", "sketch", "full")])
     )
     counted = described.where("common").groupBy("name").agg(F.sum("size").alias("count"))
     common = counted.orderBy(F.desc("count"), "name").limit(COMMON_REMEMBERED).toArrow()
@@ -359,13 +377,22 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     light = light_size(float(counts.sum()) / total)
     lists = cut_lineage(_with_pivots(_lists(source, order, light)))
 
-    near = _possible(lists.select(F.col("pivot").alias("a"), F.col("name").alias("b")).distinct(), sets)
-    links = cut_lineage(_linked(near, source))
+    named = sets.select("name", "doc")
+    near = (
+        lists.select("pivot", "name")
+        .distinct()
+        .join(named.toDF("pivot", "a"), "pivot")
+        .join(named.toDF("name", "b"), "name")
+        .select("a", "b")
+    )
+    links = cut_lineage(_linked(_possible(near, sets), source))
     components = connected_components(links)
-    rest = _linked(_across_components(lists.select("key", "name"), sets, components), source)
+    across = _across_components(lists.select("key", "name"), sets, components)
+    rest = _linked(_possible(across, sets), source)
     components = connected_components(links.unionByName(rest))
     groups = sets.select("name", "doc").join(components, F.col("doc") == F.col("node"), "left")
-    return documents.join(groups.withColumnRenamed("name", "group"), (F.col("name") == F.col("group")) & (F.col("size") > 0), "left").select(
+    grouped = groups.withColumnRenamed("name", "group")
+    return documents.join(grouped, (F.col("name") == F.col("group")) & (F.col("size") > 0), "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "doc", "doc_id").alias("component_id"),
