@@ -323,7 +323,7 @@ def _across_components(lists: DataFrame, sets: DataFrame, components: DataFrame)
 
     def compare(table: pa.Table) -> pa.Table:
         doc, size = table["doc"], table["size"].to_numpy()
-        bits = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+        bits = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
         component = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
         block = table["block"].to_numpy()
         across = table["i"][0].as_py() != table["j"][0].as_py()

@@ -99,7 +99,11 @@ def fit_ordinal(
     weights = np.zeros(1 << FEATURE_BITS)
     if not len(grades) or grades.min() == grades.max():
         return OrdinalModel(weights.astype(np.float32), thresholds)
-    text, rows = np.repeat(np.arange(len(counts)), counts), np.arange(len(grades))
+    text, rows = np.repeat(np.arange(len(counts), dtype=np.int32), counts), np.arange(len(grades))
+    # Most features are rare; without them the fit takes a fraction of the memory.
+    telling = np.bincount(features, minlength=len(weights))[features] >= LEAST_DOCUMENTS
+    features, text = features[telling], text[telling]
+    counts = np.bincount(text, minlength=len(counts))
     scale = _relevance(features, text, grades)
     # The first threshold, and the logarithms of the steps between thresholds, which keep their order.
     ends = np.append(thresholds[0], np.log(np.maximum(np.diff(thresholds), 1e-3)))
@@ -155,10 +159,11 @@ def fit_severity(
     rows = (
         texts.join(F.broadcast(sample), "id").select("text", "grade").mapInArrow(featurize, "features binary, grade int")
     ).toArrow()
-    parts = [np.frombuffer(part, np.int32) for part in rows["features"].to_pylist()]
-    counts = np.array([len(part) for part in parts], np.int64)
-    features = np.concatenate([*parts, np.zeros(0, np.int32)])
-    return fit_ordinal(features, counts, rows["grade"].to_numpy().astype(np.int64))
+    counts = pc.binary_length(rows["features"]).to_numpy().astype(np.int64) // 4
+    features = np.concatenate([*(np.frombuffer(x.as_buffer(), np.int32) for x in rows["features"]), np.zeros(0, np.int32)])
+    grades = rows["grade"].to_numpy().astype(np.int64)
+    del rows
+    return fit_ordinal(features, counts, grades)
 
 
 def expected_severity(
