@@ -87,7 +87,7 @@ def year_over_year_change_by_type(crashes: DataFrame) -> DataFrame:
     """Each collision type's yearly count against the previous year's."""
     counts = grouped_count(crashes.where(F.col("year").isNotNull()), ["year", "collision_type"])
     prev = counts.select(
-        (F.col("year") + 1).alias("_year"),
+        (F.col("year").cast("long") + 1).alias("_year"),
         F.col("collision_type").alias("_type"),
         F.col("count").alias("previous"),
     )

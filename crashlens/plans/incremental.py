@@ -101,7 +101,9 @@ def stored_reports(spark: SparkSession, store: str) -> DataFrame:
     ledger = read_ledger(spark, store)
     if not ledger:
         raise FileNotFoundError(f"no load has been merged into {store}")
-    return spark.read.parquet(ledger[-1][1]).select(*BUNDLE_COLUMNS)
+    stored = spark.read.parquet(ledger[-1][1]).select(*BUNDLE_COLUMNS)
+    # Within each report the rows come by count, as the third and fourth reports are ordered.
+    return stored.orderBy("report", "count")
 
 
 # The current crash table merged from the change feed in arrival batches.
@@ -122,20 +124,16 @@ def arrival_month(col: str = "received_at"):
     return F.date_format(day, "yyyy-MM")
 
 
-def stage_batches(feed: DataFrame, path: str) -> list[str]:
-    """Write the feed partitioned by arrival month; returns the months in order.
+def arrival_batches(feed: DataFrame) -> dict[str, str]:
+    """A step name for each arrival month: the month and a fingerprint of its messages.
 
-    One pass over the feed; each later batch then reads only its own
-    partition. The month list is bounded by the calendar, not the data.
+    A month that gets further deliveries changes its name and so counts as
+    not yet merged. The months are bounded by the calendar, not the data.
     """
-    staged = feed.withColumn("batch", arrival_month())
-    staged.write.partitionBy("batch").parquet(path)
-    months = spark_distinct(staged.sparkSession.read.parquet(path).select("batch"))
-    return sorted(months)
-
-
-def spark_distinct(df: DataFrame) -> list[str]:
-    return [r[0] for r in df.distinct().collect()]
+    months = feed.groupBy(arrival_month().alias("batch")).agg(
+        F.count("*").alias("rows"), F.sum(F.xxhash64("feed_seq").cast("decimal(38,0)")).alias("messages")
+    )
+    return {r.batch: f"{r.batch}/{r.rows}/{r.messages}" for r in sorted(months.collect(), key=lambda r: r.batch)}
 
 
 def _live_paths(entries: list[tuple[str, str, int, str]]) -> list[str]:
@@ -278,13 +276,21 @@ def current_table(spark: SparkSession, store: str) -> DataFrame:
 
 def incremental_feed_merge(spark: SparkSession, feed: DataFrame, store: str,
                            stop_after: int | None = None, per_step: int = 1) -> int:
-    """Split the feed into monthly arrival batches and merge them in month order."""
-    staged_path = f"{store.rstrip('/')}/batches"
-    try:
-        months = spark_distinct(spark.read.parquet(staged_path).select("batch"))
-        months = sorted(months)
-    except AnalysisException:
-        months = stage_batches(feed, staged_path)
-    staged = spark.read.parquet(staged_path)
-    batches = ((m, staged.where(F.col("batch") == m).drop("batch")) for m in months)
+    """Merge the feed's monthly arrival batches in month order.
+
+    Months that the ledger already holds with the same messages are skipped.
+    The others are written, split by month, into a folder of this call alone,
+    so neither an earlier call's staging nor one that stopped halfway matters.
+    A month with new deliveries is merged again as a whole, which changes only
+    the records that they advance.
+    """
+    done = {step for step, _, _ in read_ledger(spark, store)}
+    pending = {month: step for month, step in arrival_batches(feed).items() if step not in done}
+    if not pending:
+        return 0
+    staged_path = f"{store.rstrip('/')}/batches/{uuid.uuid4().hex}"
+    staged = feed.withColumn("batch", arrival_month()).where(F.col("batch").isin(list(pending)))
+    staged.repartition("batch", F.pmod(F.xxhash64("record_id"), F.lit(8))).write.partitionBy("batch").parquet(staged_path)
+    written = spark.read.schema(staged.schema).parquet(staged_path)
+    batches = ((step, written.where(F.col("batch") == month).drop("batch")) for month, step in pending.items())
     return merge_feed_batches(spark, store, batches, stop_after, per_step)
