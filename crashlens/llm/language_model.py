@@ -59,13 +59,12 @@ def _count_tokens(source: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [tokens for tokens, _ in token_hashes(batch.filter(batch.column(1)).column(0))]
-            tokens = np.sort(np.concatenate([*parts, np.zeros(0, np.uint64)]))
-            starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])) if len(tokens) else np.zeros(0, int)
-            counts = np.diff(np.append(starts, len(tokens)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens[starts].view(np.int64)), pa.array(counts, pa.int64())], ["token", "count"]
-            )
+            # Slices are counted one by one, which bounds the memory; the aggregate adds them up within the task.
+            for tokens, _ in token_hashes(batch.filter(batch.column(1)).column(0)):
+                found, counts = np.unique(tokens, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["token", "count"]
+                )
 
     counted = source.select("text", "learned").mapInArrow(count, "token long, count long")
     return counted.groupBy("token").agg(F.sum("count").alias("count"))
@@ -180,9 +179,12 @@ class LogBilinearModel:
         self, target: np.ndarray, one: np.ndarray, two: np.ndarray, normalisers: np.ndarray
     ) -> np.ndarray:
         """Natural logarithms of the normalised probabilities of the classes."""
-        p = self.parameters
-        guess = p["context"][one] * p["position"][0] + p["context"][two] * p["position"][1]
-        return np.einsum("ij,ij->i", guess, p["predicted"][target]) + p["bias"][target] - normalisers[one, two]
+        p, found = self.parameters, np.empty(len(target))
+        for first in range(0, len(target), BATCH_TOKENS):
+            part = slice(first, first + BATCH_TOKENS)
+            guess = p["context"][one[part]] * p["position"][0] + p["context"][two[part]] * p["position"][1]
+            found[part] = np.einsum("ij,ij->i", guess, p["predicted"][target[part]]) + p["bias"][target[part]]
+        return found - normalisers[one, two]
 
 
 def _train(source: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
