@@ -47,11 +47,11 @@ def _kind(value: str, role: str) -> str:
 def read_source(spark: SparkSession, kind: str, location: str,
                 conn: jdbc_io.JdbcConnection | None = None,
                 split: jdbc_io.PartitionedRead | None = None,
-                csv_options: dict[str, str] | None = None) -> DataFrame:
+                null_text: str = "") -> DataFrame:
     """The crash table from a headerless CSV location or a database table."""
     kind = _kind(kind, "source")
     if kind == "csv":
-        return csv_io.read_crash_csv(spark, location, header=False, options=csv_options)
+        return csv_io.read_crash_csv(spark, location, header=False, null_text=null_text)
     if conn is None:
         raise ValueError("a jdbc source needs a connection")
     return jdbc_io.read_crash_table(spark, conn, location, split)
@@ -76,18 +76,18 @@ def run_report_job(spark: SparkSession, source_kind: str, sink_kind: str, source
                    sink_conn: jdbc_io.JdbcConnection | None = None,
                    severity: str = INCAPACITATING,
                    only: Mapping[str, bool] | None = None,
-                   csv_options: dict[str, str] | None = None) -> dict[str, DataFrame]:
+                   null_text: str = "") -> dict[str, DataFrame]:
     """Read the crash table, compute the four reports and write each by name.
 
     ``source`` is a CSV location or a table name; ``sink`` is a base folder
     (one sub-folder per report) or ignored for a database, whose tables are
     named after the reports. ``only`` restricts which reports are written.
-    ``csv_options`` pass text options, such as a null marker, to the CSV
-    source. Returns the reports as computed.
+    ``null_text`` is what a null field holds in a CSV source. Returns the
+    reports as computed.
     """
     source_kind = _kind(source_kind, "source")
     sink_kind = _kind(sink_kind, "sink")
-    crashes = read_source(spark, source_kind, source, source_conn, csv_options=csv_options)
+    crashes = read_source(spark, source_kind, source, source_conn, null_text=null_text)
     fine = cut_lineage(fine_counts(crashes, severity))
     named = reports_from_fine(fine)
     for name in REPORT_NAMES:

@@ -75,6 +75,43 @@ def test_lossless_csv_options_keep_text(spark, scratch_dir):
     assert as_bag(back.collect()) == as_bag(df.collect())
 
 
+# Export lines made up for the test, with the rows they give: numbers in forms that
+# are no plain decimals, quotes in odd places, short and long lines.
+SCANNED_LINES = [
+    ("\u00a0 \t", None),
+    ("2011,+5,-4,Weekday,900.0,1-Car, Fatal ,A,B,41.6d,-85", (2011, None, -4, "Weekday", None, "1-Car", " Fatal ", "A", "B", None, -85.0)),
+    ('2012,1,2,"a ""b"", c", 3, "x, y",,"",Z, 41.6,NaN\r', (2012, 1, 2, 'a "b", c', None, ' "x, y"', None, None, "Z", None, None)),
+    ("", None),
+    ("99999999999,1", (None, 1) + (None,) * 9),
+    ("1,2,3,d,4,e,f,g,h,.5,6.,extra,more", (1, 2, 3, "d", 4, "e", "f", "g", "h", 0.5, 6.0)),
+]
+
+
+@pytest.mark.parametrize("header", [False, True])
+def test_crash_csv_scan_rules(spark, scratch_dir, header):
+    names = ["one.csv", "two.csv", "three.csv"]
+    for name in names:
+        with open(os.path.join(scratch_dir, name), "w", newline="") as file:
+            file.write("\n".join(line for line, _ in SCANNED_LINES))
+    rows = [row for _, row in SCANNED_LINES if row][int(header):]
+    assert as_bag(csv_io.read_crash_csv(spark, scratch_dir, header=header).collect()) == as_bag(rows * len(names))
+
+
+def test_doubles_of_any_size_survive_a_csv_round_trip(spark, scratch_dir):
+    values = [41681546.0, 1e-5, -2.5e-30, 5e-324, 1.7976931348623157e308, 100.0, 0.0, 41.6]
+    rows = [(None,) * 9 + (value, -value) for value in values]
+    path = os.path.join(scratch_dir, "doubles")
+    csv_io.write_csv(spark.createDataFrame(rows, CRASH_SCHEMA), path)
+    assert {tuple(r)[9:] for r in csv_io.read_crash_csv(spark, path).collect()} == {(v, -v) for v in values}
+
+
+def test_unclosed_quote_keeps_the_fields_before_it(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "one.csv"), "w") as file:
+        file.write('2011,4,20,Weekday,200,"Cyc,Fatal\n2012,5\n')
+    first, second = sorted(csv_io.read_crash_csv(spark, scratch_dir).collect())
+    assert tuple(first)[:5] == (2011, 4, 20, "Weekday", 200) and tuple(second)[:3] == (2012, 5, None)
+
+
 def test_table_by_year_replaces_only_written_years(spark, sf0001, scratch_dir):
     crashes = crash_records(spark, sf0001)
     path = os.path.join(scratch_dir, "by_year")
@@ -101,7 +138,7 @@ def test_report_job_csv_route(spark, sf0001, scratch_dir):
     source = os.path.join(scratch_dir, "source")
     csv_io.write_csv(crashes, source, files=3, options=LOSSLESS)
     sink = os.path.join(scratch_dir, "sink")
-    job.run_report_job(spark, "CSV", "Csv", source, sink, csv_options=LOSSLESS)
+    job.run_report_job(spark, "CSV", "Csv", source, sink, null_text=LOSSLESS["nullValue"])
     for name in ["collisionTypeCountPerYear", "injuriesPerFactorPerYear", "injuriesPerFactor", "casualtyPerFactor"]:
         assert len(_part_files(os.path.join(sink, name))) == 1
     back = job.read_written_reports(spark, "csv", sink)
@@ -110,7 +147,7 @@ def test_report_job_csv_route(spark, sf0001, scratch_dir):
         tuple(_strip([r[0], r[1], r[2], r[3]])) + (r[4],) for r in want
     )
     with pytest.raises(Exception):
-        job.run_report_job(spark, "csv", "csv", source, sink, csv_options=LOSSLESS)
+        job.run_report_job(spark, "csv", "csv", source, sink, null_text=LOSSLESS["nullValue"])
 
 
 def test_report_job_rejects_unknown_kinds_before_reading(spark, scratch_dir):
