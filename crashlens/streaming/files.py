@@ -14,7 +14,7 @@ counts into the stored ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,23 +23,31 @@ from ..plans import incremental
 from ..schema import CRASH_COLUMNS, INCAPACITATING
 from .feed import _already_done, _start
 
-_FILE_SCHEMA = "value STRING, file_name STRING"
+# A folder that names the file in it, as partitioned writes lay them out.
+NAMING_FOLDER = r"/file_name=([^/]+)/[^/]+$"
 
 
-def read_export_files(spark: SparkSession, folder: str, files_per_batch: int = 2) -> DataFrame:
+def _unescape(path: Column) -> Column:
+    """Percent escapes resolved; unlike in a form's data, a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def read_export_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Export files as a stream of (file_name, line_no, line) rows.
 
-    ``folder`` holds one sub-folder ``file_name=<name>`` per export file, so
-    the file's name comes from its location; files without such a folder
-    take their path as the name. Lines are split on line feeds; a carriage
-    return before one stays part of the line, and the empty piece after a
-    final line feed is not a line.
+    ``folder`` is searched with its sub-folders. A file's name is its path,
+    or <name> if it lies in a sub-folder ``file_name=<name>``. A batch takes
+    all new files unless ``files_per_batch`` says otherwise. Lines are split
+    on line feeds; a carriage return before one stays part of the line, and
+    the empty piece after a final line feed is not a line.
     """
-    files = (
-        spark.readStream.schema(_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .text(folder, wholetext=True)
-        .withColumn("file_name", F.coalesce(F.col("file_name"), F.col("_metadata.file_path")))
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = _unescape(F.col("_metadata.file_path"))
+    named = _unescape(F.regexp_extract(path, NAMING_FOLDER, 1))
+    files = reader.text(folder, wholetext=True).select(
+        "value", F.when(path.rlike(NAMING_FOLDER), named).otherwise(path).alias("file_name")
     )
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     return files.select(

@@ -151,3 +151,19 @@ def test_monthly_counts_survive_a_restart(spark, sf0001, scratch_dir, feed_files
         feed_stream.monthly_counts_table(spark, out).collect(),
         duckdb_rows(sf0001, feed_ops.MONTHLY_COUNTS_WITH_LATENESS_SQL),
     )
+
+
+def test_csv_stream_takes_plain_files_once(spark, scratch_dir):
+    landing, out, ckpt = (os.path.join(scratch_dir, name) for name in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    # Made-up export lines; the second file arrives after the first run, the third run finds nothing new.
+    line = "2011,4,20,Weekday,200,Cyclist,Fatal,TAILGATING,X,41.6,-84.9"
+    for name, text in [("a.csv", f"{line}\r\n\n{line}\n"), ("b+c d.csv", f"oops\n{line}"), (None, None)]:
+        if name:
+            with open(os.path.join(landing, name), "w", newline="") as file:
+                file.write(text)
+        _run(file_stream.ingest(file_stream.read_export_files(spark, landing), out, ckpt))
+    rows = feed_stream.appended_table(spark, f"{out}/crashes").collect()
+    assert sorted((os.path.basename(r["file_name"]), r["line_no"]) for r in rows) == [("a.csv", 1), ("a.csv", 3), ("b+c d.csv", 2)]
+    bad = feed_stream.appended_table(spark, f"{out}/quarantine").collect()
+    assert [(r["line_no"], r["reason"]) for r in bad] == [(1, "field_count")]
