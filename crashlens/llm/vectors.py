@@ -5,10 +5,9 @@ cosine of 0.95 or more usually share a cell; where they don't, both lie close to
 the border of their cells. A vector near a border therefore also visits the
 cells behind it. Within a cell, cosines are computed as blocked matrix products.
 
-The borders' width is ``BORDER``: vectors linked at 0.95 are at most 0.32 apart,
-and only the part of that distance across the border counts, which in many
-dimensions is a small share. A pair is missed when it lies further apart across
-a border than that. Below ``CELL_VECTORS`` vectors there is one cell and no border.
+No link is missed: unit vectors with a cosine of c are sqrt(2 - 2c) apart, and
+the distances of both to the border between their cells add up to at most that.
+So at least one of them lies within half of it and visits the other's cell.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from crashlens.operators.lineage import cut_lineage
 from crashlens.sources.tables import read_table
 
 LEAST_COSINE = 0.95
-BORDER = 0.17
 CELL_VECTORS = 1000
 #: Centres are fitted on a sample of at most so many vectors, and are at most a sixteenth as many.
 FITTED_VECTORS = 32_768
@@ -46,21 +44,19 @@ def fit_centres(sample: np.ndarray, count: int, rounds: int = 6, seed: int = 5)
     return centres
 
 
-def visited_cells(vectors: np.ndarray, centres: np.ndarray, border: float = BORDER) -> tuple[np.ndarray, np.ndarray]:
-    """Row and cell of every visit: each vector's own cell, and cells of lower number just behind a border.
+def visited_cells(vectors: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own cell, and a table of the other cells that it visits.
 
-    Of two neighbours in different cells, the one from the higher cell visits
-    the other, so that a pair meets once.
+    Of two vectors with a cosine of ``least`` or more in different cells, at
+    least one visits the cell of the other.
     """
+    border = np.sqrt(max(2 - 2 * least, 0)) / 2 + 1e-6  # more than rounding can take away
     closeness = vectors @ centres.T
     own = np.argmax(closeness, axis=1)
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
-    distance = (closeness[np.arange(len(vectors)), own][:, None] - closeness) / apart[own]
-    lower = np.arange(len(centres))[None, :] < own[:, None]
-    visits = (distance <= border) & lower
-    visits[np.arange(len(vectors)), own] = True
-    rows, cells = np.nonzero(visits)
-    return rows, np.where(cells == own[rows], cells, -cells - 1)  # visitors carry a negative number
+    visits = closeness[np.arange(len(vectors)), own][:, None] - closeness <= border * apart[own]
+    visits[np.arange(len(vectors)), own] = False
+    return own, visits
 
 
 def local_links(linked: np.ndarray) -> np.ndarray:
@@ -74,14 +70,22 @@ def local_links(linked: np.ndarray) -> np.ndarray:
         labels = new
 
 
-def _compare(left: dict, right: dict | None, least: float) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Linked copies of each vector of two blocks, or of one with itself, and links that join their components."""
+def _compare(left: dict, right: dict | None, cell: int, least: float) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Linked copies of each vector of two blocks, or of one with itself, and links that join their components.
+
+    The vectors on the left are at home in ``cell``.
+    """
     same = right is None
     right = left if same else right
     linked = left["v"] @ right["v"].T >= least
-    linked &= left["home"][:, None] | right["home"][None, :]  # two visitors meet elsewhere
     if same:
         np.fill_diagonal(linked, False)
+    elif (right["own"] < cell).any():
+        # Where both visit each other, they are linked in the lower cell only.
+        rows, others = np.nonzero(linked)
+        own = right["own"][others]
+        twice = (own < cell) & (left["visits"][rows, own // 8] >> (7 - own % 8) & 1 == 1)
+        linked[rows[twice], others[twice]] = False
     counts = [np.stack([left["id"], linked @ right["copies"]])]
     if not same:
         counts.append(np.stack([right["id"], linked.T @ left["copies"]]))
@@ -163,29 +167,40 @@ def _links_in_cells(distinct: DataFrame, number: int, least: float) -> DataFrame
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, cells = visited_cells(_unit(batch.column(0)), centres)
-            taken = batch.take(pa.array(rows))
-            home = cells >= 0
-            cells = pa.array(np.where(home, cells, -cells - 1).astype(np.int32))
+            own, visits = visited_cells(_unit(batch.column(0)), centres, least)
+            bits = pa.array([row.tobytes() for row in np.packbits(visits, axis=1)], pa.binary())
+            visits[np.arange(len(own)), own] = True
+            rows, cells = np.nonzero(visits)
+            columns = [*batch.columns, pa.array(own.astype(np.int32)), bits]
             yield pa.RecordBatch.from_arrays(
-                [*taken.columns, cells, pa.array(home)], ["vector", "id", "copies", "cell", "home"]
+                [*[column.take(pa.array(rows)) for column in columns], pa.array(cells.astype(np.int32))],
+                ["vector", "id", "copies", "own", "visits", "cell"],
             )
 
     visits = cut_lineage(
         distinct.select("vector", "id", "copies").mapInArrow(
-            visit, "vector array<double>, id long, copies long, cell int, home boolean"
+            visit, "vector array<double>, id long, copies long, own int, visits binary, cell int"
+        )
+    )
+    # At most one row per centre. Visitors of a cell meet only those at home there, so the two have blocks of their own.
+    home = F.col("own") == F.col("cell")
+    blocks = (
+        visits.groupBy("cell")
+        .agg(
+            F.ceil(F.count_if(home) / BLOCK_VECTORS).cast("int").alias("homes"),
+            F.ceil(F.count_if(~home) / BLOCK_VECTORS).cast("int").alias("guests"),
         )
+        .where("homes > 0")
     )
-    # At most one row per centre.
-    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    number_in = F.when(home, F.col("homes")).otherwise(F.greatest("guests", F.lit(1)))
+    block = (F.pmod(F.xxhash64("id"), number_in) + F.when(home, 0).otherwise(F.col("homes"))).cast("int")
+    others = F.sequence(F.lit(0), F.col("homes") + F.when(home, F.col("guests")).otherwise(0) - 1)
     pairs = (
         visits.join(F.broadcast(blocks), "cell")
         .withColumn("block", block)
         .withColumn("other", F.explode(others))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("cell", "low", "high", "block", "id", "copies", "home", "vector")
+        .select("cell", "low", "high", "block", "id", "copies", "own", "visits", "vector")
     )
 
     def compare(table: pa.Table) -> pa.Table:
@@ -200,11 +215,12 @@ def _links_in_cells(distinct: DataFrame, number: int, least: float) -> DataFrame
                 {
                     "id": rows["id"].to_numpy(),
                     "copies": rows["copies"].to_numpy().astype(float),
-                    "home": rows["home"].to_numpy(zero_copy_only=False),
+                    "own": rows["own"].to_numpy(),
+                    "visits": np.frombuffer(b"".join(rows["visits"].to_pylist()), np.uint8).reshape(rows.num_rows, -1),
                     "v": _unit(rows["vector"].combine_chunks()),
                 }
             )
-        return _found(*_compare(sides[0], sides[1] if low != high else None, least))
+        return _found(*_compare(sides[0], sides[1] if low != high else None, table["cell"][0].as_py(), least))
 
     return pairs.groupBy("cell", "low", "high").applyInArrow(compare, "id long, copies long, joined long")
 

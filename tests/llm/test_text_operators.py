@@ -98,7 +98,9 @@ def test_vectors_link_like_all_pairs(spark):
     numbers = np.random.default_rng(1)
     base = numbers.normal(size=(2500, 32))
     near = base[:300] + 0.04 * numbers.normal(size=(300, 32))
-    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, near, base[:5], 3 * base[5:9]]))]
+    # A dense topic, spread over few directions, which several cells share.
+    topic = 4 * base[0] + numbers.normal(size=(1500, 3)) @ (2 * base[1:4])
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, near, base[:5], 3 * base[5:9], topic]))]
     odd = [(9001, None), (9002, []), (9003, [0.0] * 32), (9004, [None] + [1.0] * 31), (9005, [float("nan")] * 32)]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     unit = np.array([v for _, v in rows])
@@ -107,8 +109,7 @@ def test_vectors_link_like_all_pairs(spark):
     links = np.bincount(np.concatenate([a, b]), minlength=len(rows))
     expected = components([i for i, _ in rows + odd], zip(a.tolist(), b.tolist()))
     got = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(frame).collect()}
-    same = sum(got[i] == (int(links[i]) if i < len(rows) else 0, expected[i]) for i in expected)
-    assert len(got) == len(expected) and same >= 0.99 * len(expected)
+    assert got == {i: (int(links[i]) if i < len(rows) else 0, expected[i]) for i in expected}
     assert vectors.near_vectors(frame.where("vec_id > 9000")).where("n_links > 0").count() == 0
 
 
