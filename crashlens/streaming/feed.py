@@ -331,6 +331,10 @@ def _deadline_us():
     return (F.unix_date(following).cast("long") + 30) * MICROS_PER_DAY
 
 
+def _open_months(out: str) -> str:
+    return f"{out.rstrip('/')}/_open"
+
+
 def monthly_counts_with_lateness(stream: DataFrame, out: str, checkpoint: str,
                                  first_year: int = 2003, last_year: int = 2015,
                                  once: bool = True) -> StreamingQuery:
@@ -350,7 +354,7 @@ def monthly_counts_with_lateness(stream: DataFrame, out: str, checkpoint: str,
     firsts = candidates.groupBy("record_id").applyInPandasWithState(
         _earliest_arrival, _ARRIVAL_SCHEMA, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
     ).where(F.col("year").between(first_year, last_year) & F.col("month").between(1, 12))
-    open_store = f"{out.rstrip('/')}/_open"
+    open_store = _open_months(out)
 
     def close_months(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -409,7 +413,15 @@ def monthly_counts_with_lateness(stream: DataFrame, out: str, checkpoint: str,
 
 
 def monthly_counts_table(spark: SparkSession, out: str) -> DataFrame:
+    """On-time and late counts of every month with a record; open months have their counts so far."""
     rows = appended_table(spark, out, _MONTH_OUT)
+    # A stop can leave a newer open state whose closed months are not in ``out`` yet, so take that of the last output.
+    last = incremental.read_ledger(spark, out)[-1][0]
+    held = next(path for step, path, *_ in incremental._ledger_rows(spark, _open_months(out)) if step == last)
+    still_open = spark.read.parquet(held).where(F.col("year").isNotNull()).select(
+        "year", "month", "counted", F.lit(0).cast("long").alias("late")
+    )
+    rows = rows.unionByName(still_open.where(F.col("counted") > 0))
     return rows.groupBy("year", "month").agg(
         F.sum("counted").cast("long").alias("counted"), F.sum("late").cast("long").alias("late")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import exports
 from crashlens.operators import feed as feed_ops
 from crashlens.plans import reports as R
+from crashlens.schema import FEED_SCHEMA
 from crashlens.streaming import feed as feed_stream
 from crashlens.streaming import files as file_stream
 from crashlens.sources.tables import crash_csv_lines, crash_feed
@@ -153,6 +154,23 @@ def test_monthly_counts_survive_a_restart(spark, sf0001, scratch_dir, feed_files
     )
 
 
+def test_monthly_counts_include_open_months(spark, scratch_dir):
+    path, out, ckpt = (os.path.join(scratch_dir, name) for name in ("arrivals", "monthly", "monthly-ckpt"))
+    # Made-up deliveries: the first file ends while December is open, the second closes it with a late record.
+    files = [[(1, 12, "2016-01-05"), (2, 12, "2016-01-06"), (3, 10, "2016-01-05")], [(4, 12, "2016-03-01")]]
+    for rows, want in zip(files, [{12: (2, 0), 10: (0, 1)}, {12: (2, 1), 10: (0, 1)}]):
+        given = spark.createDataFrame(rows, "record_id long, month int, received_at string")
+        given = given.withColumns({"version": F.lit(1), "year": F.lit(2015)})
+        columns = [
+            (F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in FEED_SCHEMA.fields
+        ]
+        given.select(columns).coalesce(1).write.mode("append").parquet(path)
+        _run(feed_stream.monthly_counts_with_lateness(feed_stream.read_feed_files(spark, path), out, ckpt))
+        got = feed_stream.monthly_counts_table(spark, out).collect()
+        assert {r["month"]: (r["counted"], r["late"]) for r in got} == want
+
+
 def test_csv_stream_takes_plain_files_once(spark, scratch_dir):
     landing, out, ckpt = (os.path.join(scratch_dir, name) for name in ("landing", "out", "ckpt"))
     os.makedirs(landing)
