@@ -34,6 +34,21 @@ KEY_SETTING = "spark.crashlens.pseudonymKey"
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
+#: Values that can follow a phone number after a space and are not part of it.
+_NEXT_VALUE = "|".join(
+    (
+        r"(?:19|20)\d\d[-/.]\d\d?[-/.]\d\d?(?!\d)|\d\d?[-/.]\d\d?[-/.](?:19|20)\d\d(?!\d)",
+        r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)|\d{3}-\d\d-\d{4}(?!\d)",
+        r"\d{4}[ -]\d{4}[ -]\d{4}[ -]\d|\d{4}[ -]\d{6}[ -]\d{4}",
+        r"(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d-])",
+    )
+)
+#: A country code and 8 to 15 digits in all, in groups of any size.
+_INTERNATIONAL = (
+    r"(?<![\w+])\+(?!0\.)\d(?:\)?[ ./-]?\(?\d){7}"
+    rf"(?:\d|(?:\)?[ ./-](?!{_NEXT_VALUE})\(?|[()])\d){{0,7}}(?!\d|[eE][+-]?\d)"
+)
+
 #: The personal values looked for. Each name has a function below that validates and replaces a match.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w+-]+(?:\.[\w+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -43,7 +58,7 @@ PATTERNS = {
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d-])(?:\d{13,19}|\d{4}(?P<c>[ -])\d{4}(?P=c)\d{4}(?P=c)\d{1,7}|\d{4}(?P<a>[ -])\d{6}(?P=a)\d{4,5})(?![\d-])",
-    "phone": r"(?<![\w+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d-])|(?<![\w+])\+\d{8,15}(?!\d)",
+    "phone": r"(?<![\w+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d-])|" + _INTERNATIONAL,
 }
 _ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in PATTERNS.items()))
 
@@ -212,7 +227,7 @@ class Pseudonymizer:
         return "".join(next(fresh) if c.isdigit() else c for c in value)
 
     def _phone(self, value: str) -> str:
-        country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", value)
+        country = re.match(r"\+\d{1,3}(?=[ ./(-])|\+\d", value)
         at = country.end() if country else 0
         return value[:at] + self._digits("phone", value[at:])
 

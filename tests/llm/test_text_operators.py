@@ -140,6 +140,21 @@ def test_pseudonyms_keep_formats_and_links():
     assert sorted(images) == list(range(1000)) and all(x != y for x, y in enumerate(images))
 
 
+def test_phone_numbers_of_many_countries_are_replaced():
+    replace = pseudonyms.Pseudonymizer(b"made up for the test")
+    # Made up for the test: phone numbers of nobody, and other values right behind them.
+    phones = ["+49 30 1234567", "+33 1 23 45 67 89", "+44 20 7946 0958", "+49 (0)30 123456-78", "+55 (11) 91234-5678",
+              "+7 495 123-45-67", "+32 2.123.45.67", "+4930123456"]
+    for phone in phones:
+        new = replace(f"call {phone}, or write")[5:-10]
+        assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", phone)
+        assert new[:2] == phone[:2] and sum(a != b for a, b in zip(new, phone)) > 3
+    for other in ["1987-03-12", "148.50.187.54", "4491 3826 4108 8554", "(643) 555-5742", "+33 1 23 45 67 89"]:
+        assert replace(f"+49 30 1234567 {other}") == f"{replace('+49 30 1234567')} {replace(other)}"
+    kept = "+12 345, +0.12345678, 2 + 2 = 4"
+    assert replace(kept) == kept
+
+
 def test_chat_round_trip_over_layouts(spark):
     # Made up for the test: chats in several layouts, some with the template's own marks.
     records = [
