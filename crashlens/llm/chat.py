@@ -1,7 +1,7 @@
 """Chat formatting of conversations stored in different layouts.
 
-A record's layout is recognised by a fingerprint: the hash of the nested field
-paths that it holds. The fingerprint selects a mapping, written as data, from
+A record's layout is recognised by a fingerprint: one bit for each nested field
+path that it holds. The fingerprint selects a mapping, written as data, from
 the record's fields to canonical turns of a role and a text. Turns are then
 rendered with one template and a mask that marks what a model learns from.
 Everything runs as built-in column expressions.
@@ -51,6 +51,7 @@ class Layout:
     turns: tuple[tuple[str, tuple[str, ...]], ...] = ()
 
 
+#: In order of precedence, for records that have the paths of several.
 LAYOUTS = (
     Layout("messages", ("$.messages[0].role", "$.messages[0].content"), "$.messages", "role", "content"),
     Layout("exchanges", ("$.conversations[0].from", "$.conversations[0].value"), "$.conversations", "from", "value"),
@@ -84,8 +85,9 @@ ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model":
 _TURNS = "array<struct<role: string, text: string>>"
 
 
-def _fingerprint(paths: list[Column]) -> Column:
-    return F.xxhash64(F.array_join(F.array(*paths), "\n"))
+def _fingerprint(flags: list[Column]) -> Column:
+    """A number with one bit for each flag that holds."""
+    return sum((F.when(flag, 1 << bit).otherwise(0) for bit, flag in enumerate(flags)), F.lit(0))
 
 
 def _field(record: Column, path: str) -> Column:
@@ -111,22 +113,31 @@ def _turns_of(record: Column, layout: Layout) -> Column:
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     """Add ``layout`` and ``turns`` (role and text) to records in a variant column.
 
-    A missing or null text is empty. A record whose fields fit no layout, a
-    null record and an empty list of turns get a null layout and no turns.
+    A missing or null text is empty. Of several layouts whose paths a record
+    has, the one with the fewest nulls applies, then the first of ``LAYOUTS``.
+    A record whose fields fit no layout, a null record and an empty list of
+    turns get a null layout and no turns.
     """
     value = F.col(record)
     # A path counts when the record has it, even with a null as its value.
-    present = [F.when(F.try_variant_get(value, path, "variant").isNotNull(), path).otherwise("") for path in KNOWN_PATHS]
-    known = [[F.lit(path if path in layout.paths else "") for path in KNOWN_PATHS] for layout in LAYOUTS]
+    fields = [F.try_variant_get(value, path, "variant") for path in KNOWN_PATHS]
+    # Nulls inside a list say nothing about its other turns.
+    nulls = [F.lit(False) if "[" in path else F.is_variant_null(field) for path, field in zip(KNOWN_PATHS, fields)]
+    fits = []
+    for at, layout in enumerate(LAYOUTS):
+        paths = sum(1 << KNOWN_PATHS.index(path) for path in layout.paths)
+        rank = F.struct(F.bit_count(F.col("_nulls").bitwiseAND(paths)).alias("nulls"), F.lit(at).alias("at"))
+        fits.append(F.when(F.col("_fingerprint").bitwiseAND(paths) == paths, rank))
     name, turns = F.lit(None).cast("string"), F.array().cast(_TURNS)
-    for layout, paths in zip(LAYOUTS, known):
-        matches = F.col("_fingerprint") == _fingerprint(paths)
+    for at, layout in enumerate(LAYOUTS):
+        matches = F.col("_layout") == at
         name = F.when(matches, layout.name).otherwise(name)
         turns = F.when(matches, _turns_of(value, layout).cast(_TURNS)).otherwise(turns)
     return (
-        records.withColumn("_fingerprint", _fingerprint(present))
+        records.withColumns({"_fingerprint": _fingerprint([f.isNotNull() for f in fields]), "_nulls": _fingerprint(nulls)})
+        .withColumn("_layout", F.array_min(F.array(*fits))["at"])
         .withColumns({"layout": name, "turns": turns})
-        .drop("_fingerprint")
+        .drop("_fingerprint", "_nulls", "_layout")
     )
 
 

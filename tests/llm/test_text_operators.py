@@ -171,6 +171,21 @@ def test_chat_round_trip_over_layouts(spark):
         assert row.turns == row.back and len(row.turns) == row.turns_held
 
 
+def test_chat_records_with_fields_of_several_layouts(spark):
+    # Made up for the test: records that hold more known fields than one layout has.
+    records = [
+        ('{"instruction":"a","input":"b","output":"c","text":"a b c"}', ["a\nb", "c"]),
+        ('{"messages":[{"role":"user","content":"q"},{"role":"assistant","content":"r"}],"prompt":"q"}', ["q", "r"]),
+        ('{"messages":[{"role":"user","content":"q"}],"prompt":"x","completion":"y"}', ["q"]),
+        ('{"prompt":"p","completion":null,"response":"r"}', ["p", "r"]),
+        ('{"instruction":null,"input":null,"output":null,"role":null,"text":"t"}', ["t"]),
+        ('{"prompt":"p","text":"t"}', []),
+    ]
+    frame = spark.createDataFrame(records, "json string, texts array<string>").withColumn("record", F.parse_json("json"))
+    for row in chat.canonical_turns(frame).collect():
+        assert [turn.text for turn in row.turns] == row.texts
+
+
 def test_shards_are_gapless_and_even(docs):
     rows = sharding.hilbert_shards(docs, ["size", "key"], shards=7).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
