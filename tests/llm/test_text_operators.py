@@ -208,6 +208,19 @@ def test_licence_notices_are_found_with_their_spans(spark):
     assert spans == {0: ("MIT", "Released under the MIT License"), 3: ("Apache-2.0", texts[3])}
 
 
+def test_licence_families_and_whole_texts_are_told_apart():
+    def found(text):
+        scan = next(licences.scan_words(licences.pa.array([text]), licences.LETTER_OR_DIGIT))
+        matches = licences.NoticeIndex(licences.NOTICES).find(scan.hashes, licences.LEAST_COVERAGE)
+        return [(name, first, len(scan.hashes) - end) for name, _, first, end in matches]
+
+    for licence, texts in licences.NOTICES.items():
+        for text in texts:
+            assert found(text) == [(licence, 0, 0)]
+    lesser = "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of"
+    assert [m[0] for m in found(f"under the terms of {lesser} the License, or (at your option) any later version.")] == ["LGPL-2.1"]
+
+
 def test_language_model_probabilities_add_up_and_beat_single_words(spark):
     # Made up: every word is followed by its successor most of the time.
     words = [f"w{i}" for i in range(20)]
