@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, breakdowns, exports, feed, locations, models, quality
+from .operators import approx, breakdowns, comparison, exports, feed, history, locations, models, positions, proximity
+from .operators import quality
 from .operators.counting import filter_injury_type, grouped_count, preview, sort_by_count
 from .operators.lineage import scratch_path
 from .plans import incremental, reports, storage
@@ -224,6 +225,15 @@ def dedup_crash_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dedup_crash_rows(crash_records(spark, folder))
 
 
+def position_repair(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.repair_positions(crash_records(spark, folder))
+
+
+def source_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    exported = exports.good_rows(exports.classify_lines(crash_csv_lines(spark, folder)))
+    return comparison.compare_sources(crash_records(spark, folder), exported)
+
+
 # The change feed.
 
 
@@ -271,6 +281,11 @@ def keyed_sample(spark: SparkSession, folder: str) -> DataFrame:
     return feed.keyed_sample(crash_feed(spark, folder), seed=42, fraction=0.1)
 
 
+def secondary_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    records = history.live_records(crash_feed(spark, folder))
+    return proximity.secondary_crashes(records, minutes=120, metres=1000.0)
+
+
 # Raw CSV export lines.
 
 
@@ -334,6 +349,12 @@ def feed_upsert_current(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def crash_history_table(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_path(spark, "history")
+    storage.write_history_table(history.crash_history(crash_feed(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
 def feed_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     store = scratch_path(spark, "feed-merge")
     # Replaying history: a year of monthly batches per merge step.
