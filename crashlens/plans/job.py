@@ -21,6 +21,7 @@ from ..operators.approx import bernoulli_sample
 from ..operators.lineage import cut_lineage
 from ..schema import INCAPACITATING, REPORT_NAMES
 from ..sources import csv as csv_io
+from ..sources import folders
 from ..sources import jdbc as jdbc_io
 from .reports import fine_counts, reports_from_fine, stack_reports
 
@@ -76,7 +77,7 @@ def run_report_job(spark: SparkSession, source_kind: str, sink_kind: str, source
                    sink_conn: jdbc_io.JdbcConnection | None = None,
                    severity: str = INCAPACITATING,
                    only: Mapping[str, bool] | None = None,
-                   null_text: str = "") -> dict[str, DataFrame]:
+                   null_text: str = "", resume: bool = False) -> dict[str, DataFrame]:
     """Read the crash table, compute the four reports and write each by name.
 
     ``source`` is a CSV location or a table name; ``sink`` is a base folder
@@ -84,18 +85,35 @@ def run_report_job(spark: SparkSession, source_kind: str, sink_kind: str, source
     named after the reports. ``only`` restricts which reports are written.
     ``null_text`` is what a null field holds in a CSV source. Returns the
     reports as computed.
+
+    An existing CSV folder makes the job fail, unless it is told to ``resume``
+    a run that stopped: finished folders then stay as they are, a partly
+    written one is moved to ``_stopped`` in the sink and written anew, and
+    missing ones are added. Database tables are replaced whole in any case.
     """
     source_kind = _kind(source_kind, "source")
     sink_kind = _kind(sink_kind, "sink")
     crashes = read_source(spark, source_kind, source, source_conn, null_text=null_text)
-    fine = cut_lineage(fine_counts(crashes, severity))
-    named = reports_from_fine(fine)
-    for name in REPORT_NAMES:
-        if only is None or only.get(name, False):
-            write_report(named[name], name, sink_kind, sink, sink_conn)
+    wanted = [name for name in REPORT_NAMES if only is None or only.get(name, False)]
+    if resume and sink_kind == "csv":
+        wanted = _unfinished(spark, sink, wanted)
+    fine = fine_counts(crashes, severity)
+    named = reports_from_fine(cut_lineage(fine) if wanted else fine)
+    for name in wanted:
+        write_report(named[name], name, sink_kind, sink, sink_conn)
     return named
 
 
+def _unfinished(spark: SparkSession, sink: str, names: list[str]) -> list[str]:
+    """The reports without a finished folder in ``sink``; partly written folders are set aside."""
+    paths = {name: f"{sink.rstrip('/')}/{name}" for name in names}
+    missing = [name for name, path in paths.items() if not folders.is_finished(spark, path)]
+    for name in missing:
+        if folders.exists(spark, paths[name]):
+            folders.set_aside(spark, paths[name])
+    return missing
+
+
 def read_written_reports(spark: SparkSession, sink_kind: str, sink: str,
                          conn: jdbc_io.JdbcConnection | None = None) -> DataFrame:
     """The four written reports read back and stacked, as the job wrote them."""

@@ -15,7 +15,7 @@ from .operators import approx, breakdowns, comparison, exports, feed, history, l
 from .operators import quality
 from .operators.counting import filter_injury_type, grouped_count, preview, sort_by_count
 from .operators.lineage import scratch_path
-from .plans import incremental, reports, storage
+from .plans import cleaning, incremental, reports, storage
 from .schema import CRASH_SCHEMA, conform
 from .sources import csv as csv_io
 from .sources.tables import crash_csv_lines, crash_feed, crash_records
@@ -340,7 +340,15 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 def csv_sink_header(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "crash-csv")
     csv_io.write_csv(crash_records(spark, folder), path, header=True)
-    return csv_io.read_crash_csv(spark, path, header=True)
+    return csv_io.read_crash_csv(spark, path, header=True, line_breaks=True)
+
+
+def clean_crash_table(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_path(spark, "clean-crashes")
+    cleaning.write_clean_crash_table(
+        crash_csv_lines(spark, folder), path, scratch_path(spark, "quarantine"), scratch_path(spark, "repeated-files")
+    )
+    return spark.read.parquet(path)
 
 
 def feed_upsert_current(spark: SparkSession, folder: str) -> DataFrame:

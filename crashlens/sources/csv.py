@@ -72,16 +72,26 @@ def _without_headers(lines: DataFrame) -> DataFrame:
     return lines.select("text", may_be_header.alias("may_be_header"), "_metadata.file_path").mapInArrow(drop, "text string")
 
 
+def _typed(values: Sequence[Column]) -> list[Column]:
+    return [L.typed_value(i, v).alias(CRASH_COLUMNS[i]) for i, v in enumerate(values)]
+
+
 def read_crash_csv(spark: SparkSession, path: str | Sequence[str], header: bool = False,
-                   null_text: str = "") -> DataFrame:
+                   null_text: str = "", line_breaks: bool = False) -> DataFrame:
     """Read crash CSV files with the fixed schema, permissively.
 
     ``path`` may be a file, a folder (searched recursively) or a list of
     them, on any file system Spark can reach. With ``header``, the first line
     of each file that is not blank gives no row, whatever it holds. Fields
     equal to ``null_text`` are null; if that is not the empty text, empty
-    fields stay empty texts.
+    fields stay empty texts. With ``line_breaks``, quoted texts may hold line
+    breaks, as in files of ``write_csv``; each file is then read by one task.
     """
+    if line_breaks:
+        texts = ", ".join(f"`{name}` STRING" for name in CRASH_COLUMNS)
+        options = {"multiLine": "true", "lineSep": "\n", "nullValue": null_text}
+        rows = read_csv(spark, path, texts, header, options)
+        return rows.select(*_typed([F.col(name) for name in CRASH_COLUMNS]))
     files = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     lines = files.text(path if isinstance(path, str) else list(path))
     lines = lines.withColumn("text", L.line_text(F.col("value")))
@@ -91,7 +101,7 @@ def read_crash_csv(spark: SparkSession, path: str | Sequence[str], header: bool
     # A generator keeps the split computed once per line.
     fields = lines.select(F.inline(F.when(~L.is_blank_line(text), F.array(F.struct(L.split_fields(text).alias("raw"))))))
     values = [L.unquote(F.get("raw", i), null_text) for i in range(len(CRASH_COLUMNS))]
-    return fields.select(*[L.typed_value(i, v).alias(CRASH_COLUMNS[i]) for i, v in enumerate(values)])
+    return fields.select(*_typed(values))
 
 
 def _plain_decimal(number: Column) -> Column:

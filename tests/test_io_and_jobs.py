@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators import feed as feed_ops
+from crashlens.operators.counting import preview
 from crashlens.plans import incremental, job, storage
 from crashlens.plans import reports as R
-from crashlens.schema import CRASH_COLUMNS, CRASH_SCHEMA
+from crashlens.schema import CRASH_COLUMNS, CRASH_SCHEMA, REPORT_NAMES
 from crashlens.sources import csv as csv_io
 from crashlens.sources import jdbc as jdbc_io
 from crashlens.sources.tables import crash_feed, crash_records
@@ -150,6 +151,57 @@ def test_report_job_csv_route(spark, sf0001, scratch_dir):
         job.run_report_job(spark, "csv", "csv", source, sink, null_text=LOSSLESS["nullValue"])
 
 
+def contents(folder):
+    return {path: open(path, "rb").read() for path in glob.glob(f"{folder}/**", recursive=True) if os.path.isfile(path)}
+
+
+@pytest.mark.parametrize("finished", [0, 1, 3, 4])
+def test_report_job_resumes_where_it_stopped(spark, sf0001, scratch_dir, finished):
+    source, sink = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "sink")
+    csv_io.write_csv(crash_records(spark, sf0001), source, options=LOSSLESS)
+    arguments = {"spark": spark, "source_kind": "csv", "sink_kind": "csv", "source": source, "null_text": LOSSLESS["nullValue"]}
+    job.run_report_job(**arguments, sink=f"{sink}-whole")
+    if finished:
+        job.run_report_job(**arguments, sink=sink, only=dict.fromkeys(REPORT_NAMES[:finished], True))
+    if finished < 4:
+        # Made up: what a stopped write leaves, a file in place and another one under way.
+        begun = os.path.join(sink, REPORT_NAMES[finished])
+        os.makedirs(os.path.join(begun, "_temporary", "0"))
+        with open(os.path.join(begun, "part-00000-stopped.csv"), "w") as file:
+            file.write("A,1\n")
+        with pytest.raises(Exception):
+            job.run_report_job(**arguments, sink=sink, only={REPORT_NAMES[finished]: True})
+    before = {name: contents(os.path.join(sink, name)) for name in REPORT_NAMES[:finished]}
+    job.run_report_job(**arguments, sink=sink, resume=True)
+    for name in REPORT_NAMES:
+        whole, resumed = _part_files(os.path.join(f"{sink}-whole", name)), _part_files(os.path.join(sink, name))
+        assert len(resumed) == 1
+        assert sorted(open(resumed[0])) == sorted(open(whole[0]))
+        assert before.get(name) in (None, contents(os.path.join(sink, name)))
+    everything = contents(sink)
+    job.run_report_job(**arguments, sink=sink, resume=True)
+    assert contents(sink) == everything
+
+
+def test_texts_with_line_breaks_survive_a_csv_round_trip(spark, scratch_dir):
+    texts = ["A\nB", "A\r\nB", "A\rB", 'say "A\n\nB", then', "C"]
+    rows = [(2011, 1, 2, "Weekday", 900, "1-Car", "Fatal", "F", text, 41.5, -85.0) for text in texts]
+    path = os.path.join(scratch_dir, "breaks")
+    csv_io.write_csv(spark.createDataFrame(rows, CRASH_SCHEMA), path, header=True)
+    back = csv_io.read_crash_csv(spark, path, header=True, line_breaks=True)
+    assert as_bag(back.collect()) == as_bag(rows)
+
+
+@pytest.mark.parametrize("n", [0, 2, 5, 9])
+def test_preview_returns_stored_rows(spark, n):
+    rows = [(None,) * 11, (None,) * 11] + [
+        (2011, 1, 2, " Weekday", 900, "1-Car", "Fatal", "F", "long " * 900 + str(i), 41.5, None) for i in range(4)
+    ]
+    found = preview(spark.createDataFrame(rows, CRASH_SCHEMA).repartition(3), n).collect()
+    assert len(found) == min(n, len(rows))
+    assert not as_bag(found) - as_bag(rows)
+
+
 def test_report_job_rejects_unknown_kinds_before_reading(spark, scratch_dir):
     missing = os.path.join(scratch_dir, "does-not-exist")
     with pytest.raises(job.UnknownKind):
