@@ -13,6 +13,7 @@ from crashlens.plans import reports as R
 from crashlens.schema import FEED_SCHEMA
 from crashlens.streaming import feed as feed_stream
 from crashlens.streaming import files as file_stream
+from crashlens.streaming import snapshots
 from crashlens.sources.tables import crash_csv_lines, crash_feed
 
 from .helpers import assert_same_bag, duckdb_rows
@@ -185,3 +186,46 @@ def test_csv_stream_takes_plain_files_once(spark, scratch_dir):
     assert sorted((os.path.basename(r["file_name"]), r["line_no"]) for r in rows) == [("a.csv", 1), ("a.csv", 3), ("b+c d.csv", 2)]
     bad = feed_stream.appended_table(spark, f"{out}/quarantine").collect()
     assert [(r["line_no"], r["reason"]) for r in bad] == [(1, "field_count")]
+
+
+def test_report_snapshots_match_each_month_and_survive_a_restart(spark, sf0001, scratch_dir, feed_files):
+    path, years = feed_files
+    out, ckpt = os.path.join(scratch_dir, "snapshots"), os.path.join(scratch_dir, "snapshots-ckpt")
+
+    def replay():
+        _run(snapshots.report_snapshots(feed_stream.read_feed_files(spark, path), out, ckpt, compact_every=5))
+
+    replay()
+    _restart_with_rest(spark, sf0001, path, years)
+    replay()
+    replay()
+    found = snapshots.snapshots_table(spark, out)
+    assert_same_bag(found.collect(), duckdb_rows(sf0001, snapshots.REPORT_SNAPSHOTS_SQL))
+
+
+def test_late_rows_correct_published_months(spark, scratch_dir):
+    path, out, ckpt = (os.path.join(scratch_dir, name) for name in ("arrivals", "snapshots", "snapshots-ckpt"))
+    # Made-up deliveries: record, version, change, factor, arrival.
+    batches = [
+        [(1, 1, "insert", "A", "2010-01-05"), (2, 1, "insert", "A", "2010-01-31 23:59:59"), (1, 2, "update", "B", "2010-02-01")],
+        [(1, 3, "delete", None, "2010-04-02"), (2, 2, "delete", None, "2010-04-02")],
+        # Version 3 of record 2 reached the system in January, but comes last; and so does a month without a change.
+        [(2, 3, "update", "C", "2010-01-20"), (1, 1, "insert", "A", "2010-03-01"), (3, 1, "insert", None, "2010-05-01")],
+    ]
+    expected = [
+        {("2010-01-01", "A", 2)},
+        {("2010-01-01", "A", 2), ("2010-02-01", "A", 1), ("2010-02-01", "B", 1)},
+        {("2010-01-01", "A", 1), ("2010-01-01", "C", 1), ("2010-02-01", "B", 1), ("2010-02-01", "C", 1),
+         ("2010-03-01", "B", 1), ("2010-03-01", "C", 1), ("2010-04-01", "C", 1)},
+    ]
+    for number, (rows, want) in enumerate(zip(batches, expected)):
+        given = spark.createDataFrame(rows, "record_id long, version int, change string, primary_factor string, received_at string")
+        given = given.withColumn("feed_seq", F.lit(number))
+        columns = [
+            (F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in FEED_SCHEMA.fields
+        ]
+        given.select(columns).coalesce(1).write.mode("append").parquet(path)
+        _run(snapshots.report_snapshots(feed_stream.read_feed_files(spark, path), out, ckpt))
+        found = snapshots.snapshots_table(spark, out).where("report = 'injuriesPerFactor'").collect()
+        assert {(str(r.arrival_month), r.primary_factor, r["count"]) for r in found} == want
