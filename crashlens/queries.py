@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import approx, breakdowns, comparison, exports, feed, history, locations, models, positions, proximity
-from .operators import quality
+from .operators import matching, quality
 from .operators.counting import filter_injury_type, grouped_count, preview, sort_by_count
 from .operators.lineage import scratch_path
 from .plans import cleaning, incremental, reports, storage
@@ -281,6 +281,10 @@ def keyed_sample(spark: SparkSession, folder: str) -> DataFrame:
     return feed.keyed_sample(crash_feed(spark, folder), seed=42, fraction=0.1)
 
 
+def same_crash_matching(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.match_crashes(history.live_records(crash_feed(spark, folder)))
+
+
 def secondary_crashes(spark: SparkSession, folder: str) -> DataFrame:
     records = history.live_records(crash_feed(spark, folder))
     return proximity.secondary_crashes(records, minutes=120, metres=1000.0)
