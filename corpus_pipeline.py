@@ -18,14 +18,15 @@ from crashlens.llm.packing import pack_documents
 from crashlens.llm.pseudonyms import pseudonymize, session_key
 from crashlens.llm.toxicity import TOXIC_SEVERITY, expected_severity, fit_severity
 from crashlens.operators.lineage import scratch_path
+from crashlens.schema import free_name
 from crashlens.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the severity from which a text counts as toxic."""
     model = fit_severity(docs, read_table(spark, sf_dir, "labels"))
-    scored = expected_severity(docs, model, output="_severity")
-    return scored.where(F.col("_severity") < TOXIC_SEVERITY).drop("_severity")
+    severity = free_name(docs, "severity")
+    return expected_severity(docs, model, output=severity).where(F.col(severity) < TOXIC_SEVERITY).drop(severity)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -111,6 +111,9 @@ def conform(df: DataFrame, schema: T.StructType = CRASH_SCHEMA) -> DataFrame:
     return df.select(*columns)
 
 
-def crash_columns(df: DataFrame) -> DataFrame:
-    """Keep the eleven crash columns of a table that already has them."""
-    return df.select(*CRASH_COLUMNS)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first of ``name_``, ``name__`` and so on that is no column of ``df`` in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
