@@ -8,6 +8,7 @@ the document, and reports how much of the template is present and where.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,7 +28,8 @@ WINDOW_GRAMS = 2
 #: Words that a document may have more or fewer than the template at any point of a match.
 BAND_WORDS = 8
 LEAST_COVERAGE = 0.8
-#: Notices up to this length are aligned wherever one of their fingerprints occurs.
+#: Notices up to this length are aligned wherever one of their fingerprints occurs. A longer one that
+#: lacks a fifth of its words still shares fingerprints for a fifth of them; half of these are asked for.
 SHORT_NOTICE_WORDS = 40
 
 #: Whole licence texts, without their copyright lines.
@@ -74,76 +76,79 @@ _BSD_DISCLAIMER = (
     "POSSIBILITY OF SUCH DAMAGE."
 )
 
-#: The usual wording of licence notices, by licence.
+_UNLICENSE = (
+    "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,"
+    " use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+    "purpose, commercial or non-commercial, and by any means."
+)
+
+
+def _gnu(kind: str, version: str, dated: str) -> tuple[str, ...]:
+    """Notices of a licence of the GNU family, and the heading of its text."""
+    name = f"GNU {kind} Public License"
+    return (
+        f"This work is licensed under the [{name}, version {version}].",
+        f"under the terms of the [{name}] as published by the Free Software Foundation, either "
+        f"[version {version} of] the License, or (at your option) any later version.",
+        f"under the terms of the [{name} version {version} as] published by the Free Software Foundation.",
+        f"[{name} Version {version}, {dated}] Copyright (C) Free Software Foundation, Inc.",
+    )
+
+
+#: The usual wording of licence notices, by licence. Words in brackets tell the licence from
+#: others, so they must occur as they are.
 NOTICES = {
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "Licensed under the [Apache License, Version 2.0].",
+        'Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except in '
         "compliance with the License.",
+        "[Apache License Version 2.0, January 2004] http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+        "REPRODUCTION, AND DISTRIBUTION",
+        "[SPDX-License-Identifier: Apache-2.0]",
     ),
     "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        "Released under the [MIT License].",
+        "Licensed under the [MIT License].",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
         _MIT,
+        "[SPDX-License-Identifier: MIT]",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
-    ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2.",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation; either "
-        "version 2 of the License, or (at your option) any later version.",
-    ),
-    "AGPL-3.0": (
-        "This work is licensed under the GNU Affero General Public License, version 3.",
-        "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
-    ),
-    "LGPL-3.0": (
-        "This work is licensed under the GNU Lesser General Public License, version 3.",
-        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
-    ),
-    "LGPL-2.1": (
-        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
-        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
-        "version 2.1 of the License, or (at your option) any later version.",
-    ),
-    "LGPL-2.0": (
-        "This work is licensed under the GNU Library General Public License, version 2.",
-        "under the terms of the GNU Library General Public License as published by the Free Software Foundation; either "
-        "version 2 of the License, or (at your option) any later version.",
-    ),
+    "GPL-3.0": (*_gnu("General", "3", "29 June 2007"), "[SPDX-License-Identifier: GPL-3.0]"),
+    "GPL-2.0": (*_gnu("General", "2", "June 1991"), "[SPDX-License-Identifier: GPL-2.0]"),
+    "AGPL-3.0": (*_gnu("Affero General", "3", "19 November 2007"), "[SPDX-License-Identifier: AGPL-3.0]"),
+    "LGPL-3.0": (*_gnu("Lesser General", "3", "29 June 2007"), "[SPDX-License-Identifier: LGPL-3.0]"),
+    "LGPL-2.1": (*_gnu("Lesser General", "2.1", "February 1999"), "[SPDX-License-Identifier: LGPL-2.1]"),
+    "LGPL-2.0": (*_gnu("Library General", "2", "June 1991"), "[SPDX-License-Identifier: LGPL-2.0]"),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
-        _BSD_CONDITIONS + _BSD_DISCLAIMER,
-        _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
     ),
-    "ISC": (_ISC,),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC0-1.0": (
-        "Creative Commons CC0 1.0 Universal",
-        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
-        "this work.",
+    "BSD-2-Clause": (_BSD_CONDITIONS + _BSD_DISCLAIMER, "[SPDX-License-Identifier: BSD-2-Clause]"),
+    "BSD-3-Clause": (
+        _BSD_CONDITIONS + _BSD_NAMES.replace("Neither the name", "[Neither the name]") + _BSD_DISCLAIMER,
+        "[SPDX-License-Identifier: BSD-3-Clause]",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "ISC": (_ISC, "[SPDX-License-Identifier: ISC]"),
+    "Unlicense": (_UNLICENSE, "[SPDX-License-Identifier: Unlicense]"),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0].",
+        "[SPDX-License-Identifier: MPL-2.0]",
     ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC0-1.0": (
+        "[Creative Commons CC0 1.0 Universal]",
+        "To the extent possible under law, the author has [waived all copyright] and related or neighboring rights to "
+        "this work.",
+        "[SPDX-License-Identifier: CC0-1.0]",
     ),
 }
+for _terms, _words in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", "-NoDerivatives"),
+                       ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives")):
+    NOTICES[f"CC-{_terms}-4.0"] = (
+        f"Licensed under [CC {_terms} 4.0].",
+        f"This work is licensed under a [Creative Commons Attribution{_words} 4.0 International] License.",
+        f"[SPDX-License-Identifier: CC-{_terms}-4.0]",
+    )
 
 
 def winnow_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,19 +186,28 @@ def align(template: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of ``phrase`` occur side by side."""
+    places = np.flatnonzero(words[: len(words) - len(phrase) + 1] == phrase[0])
+    return any((words[at : at + len(phrase)] == phrase).all() for at in places)
+
+
+def _words_of(texts: list[str]) -> list[np.ndarray]:
+    scans = scan_words(pa.array(texts, pa.string()), LETTER_OR_DIGIT)
+    return [scan.hashes[a:b] for scan in scans for a, b in zip(scan.bounds[:-1], scan.bounds[1:])]
+
+
 class NoticeIndex:
     """Words of all templates, and an inverted index of their fingerprints."""
 
     def __init__(self, notices: dict[str, tuple[str, ...]]) -> None:
-        self.templates: list[tuple[str, np.ndarray]] = []
+        self.templates: list[tuple[str, np.ndarray, list[np.ndarray]]] = []
         self.places: dict[int, list[tuple[int, int]]] = {}
         for licence, texts in notices.items():
-            for scan in scan_words(pa.array(list(texts)), LETTER_OR_DIGIT):
-                for text in range(scan.texts):
-                    words = scan.hashes[scan.bounds[text] : scan.bounds[text + 1]]
-                    for gram, at in zip(*winnow_places(words)):
-                        self.places.setdefault(int(gram), []).append((len(self.templates), int(at)))
-                    self.templates.append((licence, words))
+            for text, words in zip(texts, _words_of(list(texts))):
+                for gram, at in zip(*winnow_places(words)):
+                    self.places.setdefault(int(gram), []).append((len(self.templates), int(at)))
+                self.templates.append((licence, words, _words_of(re.findall(r"\[(.*?)\]", text))))
         self.grams = np.array(sorted(self.places), np.uint64)
 
     def find(self, words: np.ndarray, least_coverage: float) -> list[tuple[str, float, int, int]]:
@@ -207,14 +221,16 @@ class NoticeIndex:
                 near[template, (at - place) // BAND_WORDS] += 1
         matches = []
         for template, start in found:
-            licence, notice = self.templates[template]
-            # Long texts hold many common word pairs. A match has a fifth of their number of words as hits close by.
+            licence, notice, telling = self.templates[template]
+            # Long texts hold many common word pairs, so one shared pair is no reason to align them.
             hits = sum(near[template, start // BAND_WORDS + step] for step in (-1, 0, 1))
             if hits < (len(notice) - SHORT_NOTICE_WORDS) // 10:
                 continue
             begin = max(0, start - BAND_WORDS // 2)
             count, first, last = align(notice, words[begin : start + len(notice) + BAND_WORDS])
-            if count >= least_coverage * len(notice):
+            span = words[begin + first : begin + last + 1]
+            # Words between those of the template count against a match as missing ones do.
+            if count >= least_coverage * max(len(notice), len(span)) and all(_holds(span, phrase) for phrase in telling):
                 matches.append((count, count / len(notice), licence, begin + first, begin + last + 1))
         chosen: list[tuple[str, float, int, int]] = []
         for _, coverage, licence, first, end in sorted(matches, key=lambda m: (-m[1] * m[0], m[3], m[2])):

@@ -33,8 +33,10 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 #: Classes from this one on are as fine as single lengths.
 FINEST_CLASS = 64
-#: Distinct words whose tokens a worker remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 3_000_000
+#: Distinct words whose tokens a task remembers, at about 40 bytes each; beyond it, it starts afresh.
+REMEMBERED_WORDS = 1_000_000
+#: Words tokenized at a time; the tokenizer's own results are some 50 times as large as the ids.
+WORDS_AT_ONCE = 5_000
 
 
 def _cut_classes() -> np.ndarray:
@@ -79,10 +81,13 @@ class WordTokenizer:
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.hashes) + len(hashes) > REMEMBERED_WORDS:
             self.forget()
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        coded = []
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            some = words[first : first + WORDS_AT_ONCE]
+            coded += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         lengths = np.fromiter(map(len, coded), np.int64, len(coded))
         starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in coded for i in ids), np.uint32, lengths.sum())])
+        self.ids = np.concatenate([self.ids, *coded])
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
         self.starts = np.insert(self.starts, at, starts)
@@ -217,6 +222,7 @@ def pack_documents(
                 if len(ready) >= 4000:
                     yield batch_of(ready, id_type)
                     ready = []
+        tokenize.forget()
         ready.extend(bins.close())
         if ready:
             yield batch_of(ready, id_type)
@@ -228,7 +234,7 @@ _tokenizers: dict[str, WordTokenizer] = {}
 
 
 def _worker_tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer of this file, with the words that it has met in earlier tasks."""
+    """The worker's tokenizer of this file, which takes a while to load."""
     if path not in _tokenizers:
         _tokenizers[path] = WordTokenizer(path)
     return _tokenizers[path]

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.shipping import ship_package
+from crashlens.schema import free_name
 from crashlens.sources.tables import read_table
 
 FEISTEL_ROUNDS = 8
@@ -34,6 +35,12 @@ KEY_SETTING = "spark.crashlens.pseudonymKey"
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
+#: Country codes of two digits. 1 and 7 stand alone, and all others have three.
+_TWO_DIGIT_COUNTRIES = frozenset(
+    "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 "
+    "90 91 92 93 94 95 98".split()
+)
+
 #: Values that can follow a phone number after a space and are not part of it.
 _NEXT_VALUE = "|".join(
     (
@@ -187,8 +194,9 @@ class Pseudonymizer:
             while True:
                 number = self.permute("date", number, _DAYS)
                 new = datetime.date.fromordinal(number + _FIRST_DAY)
-                # The other order must not turn into a date of its own, nor this one into a doubtful one.
-                if year_first or (new.day > 12) == (int(day) > 12):
+                # If a date can be read in one order of day and month only, so can its pseudonym. This
+                # holds however the date is written, so that all ways of writing it stay linked.
+                if (new.day > 12) == (int(day) > 12):
                     break
             width = 2 if all(len(p) != 1 for p in (month, day)) else 1
             fields = [f"{new.month:0{width}d}", f"{new.day:0{width}d}"]
@@ -227,9 +235,17 @@ class Pseudonymizer:
         return "".join(next(fresh) if c.isdigit() else c for c in value)
 
     def _phone(self, value: str) -> str:
-        country = re.match(r"\+\d{1,3}(?=[ ./(-])|\+\d", value)
-        at = country.end() if country else 0
-        return value[:at] + self._digits("phone", value[at:])
+        """Permute the number within its country, whatever the spaces; a trunk zero in brackets stays."""
+        at = 0
+        if value[0] == "+":
+            digits = "".join(c for c in value if c.isdigit())
+            length = 1 if digits[0] in "17" else 2 if digits[:2] in _TWO_DIGIT_COUNTRIES else 3
+            at = re.match(rf"\+(?:\D*\d){{{length}}}", value).end()
+        trunk = value.find("(0)", at)
+        if trunk < 0:
+            return value[:at] + self._digits("phone", value[at:])
+        new = self._digits("phone", value[at:trunk] + value[trunk + 3 :])
+        return value[:at] + new[: trunk - at] + "(0)" + new[trunk - at :]
 
 
 def pseudonymize(docs: DataFrame, key: bytes, text_column: str = "text") -> DataFrame:
@@ -269,6 +285,6 @@ def session_key(spark: SparkSession) -> bytes:
 def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All ``documents`` with personal values replaced, and whether a text was changed."""
     docs = read_table(spark, sf_dir, "documents")
-    before = docs.withColumn("text_before", F.xxhash64("text"))
-    after = pseudonymize(before, session_key(spark))
-    return after.withColumn("changed", F.xxhash64("text") != F.col("text_before")).drop("text_before")
+    before, changed = free_name(docs, "text_before"), free_name(docs, "changed")
+    after = pseudonymize(docs.withColumn(before, F.xxhash64("text")), session_key(spark))
+    return after.withColumn(changed, F.xxhash64("text") != F.col(before)).drop(before)

@@ -14,6 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from crashlens.llm.memory import return_large_arrays
+
+return_large_arrays()
+
 #: Bytes of text scanned at a time; bounds the memory of the scan. A longer text is scanned alone.
 SLICE_BYTES = 1 << 20
 

@@ -155,6 +155,21 @@ def test_phone_numbers_of_many_countries_are_replaced():
     assert replace(kept) == kept
 
 
+def test_ways_of_writing_a_value_stay_linked():
+    replace = pseudonyms.Pseudonymizer(b"made up for the test")
+    # Made up for the test: dates and phone numbers of nobody.
+    for year, month, day in [(1999, 12, 31), (1987, 3, 12), (2004, 2, 29), (1950, 7, 13)]:
+        new = replace(f"{year}-{month:02d}-{day:02d}").split("-")
+        assert replace(f"{day:02d}.{month:02d}.{year}").split(".") == new[::-1]
+        assert replace(f"{year}/{month:02d}/{day:02d}").split("/") == new
+        if day > 12:
+            assert replace(f"{month:02d}/{day:02d}/{year}").split("/") == [*new[1:], new[0]]
+    for ways in [["+49 30 1234567", "+49301234567", "+49-30-123-4567", "+49 (0)30 1234567"],
+                 ["+1 (643) 555-5742", "+16435555742", "+1 643 555 5742"], ["+353 1 234 5678", "+35312345678"]]:
+        assert len({re.sub(r"\D", "", replace(way).replace("(0)", "")) for way in ways}) == 1
+        assert replace(ways[0]) != ways[0]
+
+
 def test_chat_round_trip_over_layouts(spark):
     # Made up for the test: chats in several layouts, some with the template's own marks.
     records = [
@@ -217,6 +232,17 @@ def test_licence_families_and_whole_texts_are_told_apart():
     for licence, texts in licences.NOTICES.items():
         for text in texts:
             assert found(text) == [(licence, 0, 0)]
+    for other in ["Licensed under the Apache License, Version 1.1.", "Licensed under the terms of the city.",
+                  "under a licence for CC BY 4.0, by 5.0"]:
+        assert found(other) == []
+    for text, licence in [
+        ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+        ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+        ("you can modify it under the terms of the GNU General Public License version 2 as published by the Free Software"
+         " Foundation.", "GPL-2.0"),
+        ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc.", "GPL-3.0"),
+    ]:
+        assert [m[0] for m in found(text)] == [licence]
     lesser = "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of"
     assert [m[0] for m in found(f"under the terms of {lesser} the License, or (at your option) any later version.")] == ["LGPL-2.1"]
 
