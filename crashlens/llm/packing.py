@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 #: Classes from this one on are as fine as single lengths.
 FINEST_CLASS = 64
-#: Distinct words whose tokens a task remembers, at about 40 bytes each; beyond it, it starts afresh.
+#: Distinct words whose tokens a worker remembers, at about 40 bytes each; beyond it, it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 #: Words tokenized at a time; the tokenizer's own results are some 50 times as large as the ids.
 WORDS_AT_ONCE = 5_000
@@ -81,13 +82,15 @@ class WordTokenizer:
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.hashes) + len(hashes) > REMEMBERED_WORDS:
             self.forget()
-        coded = []
+        counts, ids = [], []
         for first in range(0, len(words), WORDS_AT_ONCE):
-            some = words[first : first + WORDS_AT_ONCE]
-            coded += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+            some = self.tokenizer.encode_batch_fast(words[first : first + WORDS_AT_ONCE], add_special_tokens=False)
+            coded = [encoding.ids for encoding in some]
+            counts += map(len, coded)
+            ids.append(np.fromiter(chain.from_iterable(coded), np.uint32))
+        lengths = np.array(counts, np.int64)
         starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, *coded])
+        self.ids = np.concatenate([self.ids, *ids])
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
         self.starts = np.insert(self.starts, at, starts)
@@ -222,7 +225,6 @@ def pack_documents(
                 if len(ready) >= 4000:
                     yield batch_of(ready, id_type)
                     ready = []
-        tokenize.forget()
         ready.extend(bins.close())
         if ready:
             yield batch_of(ready, id_type)
@@ -234,7 +236,7 @@ _tokenizers: dict[str, WordTokenizer] = {}
 
 
 def _worker_tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer of this file, which takes a while to load."""
+    """The worker's tokenizer of this file, with the words that it has met in earlier tasks."""
     if path not in _tokenizers:
         _tokenizers[path] = WordTokenizer(path)
     return _tokenizers[path]
