@@ -314,7 +314,7 @@ GROUP BY 1, 2 HAVING count(*) >= 5
 MONTHLY_COUNTS_WITH_LATENESS_SQL = """
 WITH firsts AS (
   SELECT record_id, min(received_at) AS arrival,
-         arg_min(struct_pack(year, month), received_at) AS v
+         arg_min(struct_pack(year, month), (received_at, feed_seq)) AS v
   FROM crash_feed WHERE version = 1 GROUP BY record_id),
 timed AS (
   SELECT v.year AS year, v.month AS month,

@@ -32,6 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark import cloudpickle
 
 from ..functions.dates import MICROS_PER_DAY, crash_date
+from ..operators.feed import dedup_deliveries as first_deliveries
 from ..plans import incremental
 from ..plans.reports import BUNDLE_COLUMNS, fine_counts
 from ..schema import CRASH_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, INCAPACITATING, REPORT_NAMES
@@ -179,6 +180,16 @@ def reports_table(spark: SparkSession, out: str) -> DataFrame:
 # Passing each change on once.
 
 _DEDUP_STATE = "seen BOOLEAN"
+_SMALLEST_STATE = "feed_seq LONG"
+
+
+def _smaller_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A change's delivery with the smallest feed_seq, unless one as small was passed on before."""
+    first = pd.concat(list(batches), ignore_index=True).nsmallest(1, "feed_seq")
+    feed_seq = int(first["feed_seq"].iloc[0])
+    if not state.exists or feed_seq < state.get[0]:
+        state.update((feed_seq,))
+        yield first
 
 
 def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -190,14 +201,15 @@ def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def dedup_deliveries(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Append each (record_id, version) once, as its first delivery, to ``out``.
+    """Append each (record_id, version) to ``out`` as its delivery with the smallest feed_seq.
 
-    Seen keys are kept in the state store; within a micro-batch the delivery
-    with the smallest feed_seq is the one passed on.
+    The smallest feed_seq of every change is kept in the state store. Should a
+    smaller one come in a later batch, it is appended as a correction, which
+    ``deliveries_table`` prefers.
     """
     schema = FEED_SCHEMA
     deduped = stream.groupBy("record_id", "version").applyInPandasWithState(
-        _first_delivery, schema, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
+        _smaller_delivery, schema, _SMALLEST_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -212,6 +224,11 @@ def dedup_deliveries(stream: DataFrame, out: str, checkpoint: str, once: bool =
     return _start(deduped, checkpoint, write, once=once)
 
 
+def deliveries_table(spark: SparkSession, out: str) -> DataFrame:
+    """Each change once, as written by ``dedup_deliveries``, corrections applied."""
+    return first_deliveries(appended_table(spark, out))
+
+
 def appended_table(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:
     """All batch outputs recorded in ``out``'s ledger, as one table."""
     paths = [p for _, p, _ in incremental.read_ledger(spark, out)]
@@ -269,60 +286,19 @@ def latest_groups(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 # Monthly counts with a 30-day lateness deadline.
 
-_MONTH_STATE = "counted LONG"
 _MONTH_OUT = "year INT, month INT, counted LONG, late LONG"
 
 
-def _month_deadline_micros(year: int, month: int) -> int:
-    import datetime as dt
-
-    nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
-    return (nxt - dt.date(1970, 1, 1)).days * MICROS_PER_DAY + 30 * MICROS_PER_DAY
-
-
-def _count_month(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    year, month = int(key[0]), int(key[1])
-    deadline = _month_deadline_micros(year, month)
-
-    def row(counted: int, late: int) -> pd.DataFrame:
-        return pd.DataFrame({"year": [year], "month": [month], "counted": [counted], "late": [late]})
-
-    if state.hasTimedOut:
-        (counted,) = state.get
-        state.remove()
-        yield row(counted, 0)
-        return
-    on_time = late = 0
-    for pdf in batches:
-        arrived = pdf["arrival_us"]
-        on_time += int((arrived < deadline).sum())
-        late += int((arrived >= deadline).sum())
-    held = state.get[0] if state.exists else 0
-    if state.getCurrentWatermarkMs() * 1000 >= deadline:
-        # The month is already closed in arrival time: emit what it holds now.
-        if state.exists:
-            state.remove()
-        if held + on_time or late:
-            yield row(held + on_time, late)
-        return
-    if late:
-        yield row(0, late)
-    if on_time:
-        state.update((held + on_time,))
-        state.setTimeoutTimestamp(deadline // 1000)
-
-
-_ARRIVAL_SCHEMA = "record_id LONG, year INT, month INT, arrival_us LONG"
-_OPEN_SCHEMA = "year INT, month INT, counted LONG, clock LONG"
+_ARRIVAL_SCHEMA = "record_id LONG, year INT, month INT, arrival_us LONG, feed_seq LONG"
 
 
 def _earliest_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A record's earliest version-1 arrival, passed on the first time it is seen."""
+    """A record's earliest version-1 arrival, then smallest feed_seq, passed on the first time it is seen."""
     if state.exists:
         return
     rows = pd.concat(list(batches), ignore_index=True)
     state.update((True,))
-    yield rows.nsmallest(1, "arrival_us")
+    yield rows.nsmallest(1, ["arrival_us", "feed_seq"])
 
 
 def _deadline_us():
@@ -348,7 +324,7 @@ def monthly_counts_with_lateness(stream: DataFrame, out: str, checkpoint: str,
     month's deadline are emitted apart as late. Only open months are held.
     """
     candidates = stream.where(F.col("version") == 1).select(
-        "record_id", "year", "month", F.unix_micros("received_at").alias("arrival_us")
+        "record_id", "year", "month", F.unix_micros("received_at").alias("arrival_us"), "feed_seq"
     )
     # The earliest version-1 delivery decides; its month must then be valid.
     firsts = candidates.groupBy("record_id").applyInPandasWithState(

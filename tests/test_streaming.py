@@ -77,11 +77,25 @@ def test_dedup_deliveries_passes_each_change_once(spark, sf0001, scratch_dir, fe
     _run(feed_stream.dedup_deliveries(feed_stream.read_feed_files(spark, path), out, ckpt))
     _restart_with_rest(spark, sf0001, path, years)
     _run(feed_stream.dedup_deliveries(feed_stream.read_feed_files(spark, path), out, ckpt))
-    got = feed_stream.appended_table(spark, out)
+    got = feed_stream.deliveries_table(spark, out)
     assert got.count() == got.select("record_id", "version").distinct().count()
     assert_same_bag(got.collect(), feed_ops.dedup_deliveries(crash_feed(spark, sf0001)).collect())
 
 
+def test_a_smaller_feed_seq_in_a_later_file_wins(spark, scratch_dir):
+    path, out, ckpt = (os.path.join(scratch_dir, name) for name in ("arrivals", "deduped", "deduped-ckpt"))
+    # Made-up deliveries: (feed_seq, record_id) of version 1, in two files.
+    for rows, want in [([(5, 1), (6, 1), (7, 2)], {(5, 1), (7, 2)}), ([(3, 1), (9, 2), (4, 3)], {(3, 1), (7, 2), (4, 3)})]:
+        given = spark.createDataFrame(rows, "feed_seq long, record_id long").withColumn("version", F.lit(1))
+        columns = [
+            (F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in FEED_SCHEMA.fields
+        ]
+        given.select(columns).coalesce(1).write.mode("append").parquet(path)
+        _run(feed_stream.dedup_deliveries(feed_stream.read_feed_files(spark, path), out, ckpt))
+        assert {(r.feed_seq, r.record_id) for r in feed_stream.deliveries_table(spark, out).collect()} == want
+
+
 def test_new_records_monthly_and_alerts(spark, sf0001, scratch_dir, feed_files):
     path, years = feed_files
     _restart_with_rest(spark, sf0001, path, years)
@@ -158,10 +172,11 @@ def test_monthly_counts_survive_a_restart(spark, sf0001, scratch_dir, feed_files
 def test_monthly_counts_include_open_months(spark, scratch_dir):
     path, out, ckpt = (os.path.join(scratch_dir, name) for name in ("arrivals", "monthly", "monthly-ckpt"))
     # Made-up deliveries: the first file ends while December is open, the second closes it with a late record.
-    files = [[(1, 12, "2016-01-05"), (2, 12, "2016-01-06"), (3, 10, "2016-01-05")], [(4, 12, "2016-03-01")]]
+    # Of record 3's two copies of one instant the first, with the smaller feed_seq, counts.
+    files = [[(1, 12, "2016-01-05"), (2, 12, "2016-01-06"), (3, 10, "2016-01-05"), (3, 11, "2016-01-05")], [(4, 12, "2016-03-01")]]
     for rows, want in zip(files, [{12: (2, 0), 10: (0, 1)}, {12: (2, 1), 10: (0, 1)}]):
         given = spark.createDataFrame(rows, "record_id long, month int, received_at string")
-        given = given.withColumns({"version": F.lit(1), "year": F.lit(2015)})
+        given = given.withColumns({"version": F.lit(1), "year": F.lit(2015), "feed_seq": F.col("month")})
         columns = [
             (F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in FEED_SCHEMA.fields
