@@ -1,15 +1,20 @@
 """Scoring texts with a log-bilinear neural language model.
 
-The model predicts each token from the two before it. Its vocabulary is the
-most frequent words and one class for all others: the context words' vectors,
-weighted by position, are added up and multiplied with the vector of every
-class, and a softmax makes probabilities of the products. Training is by
-noise-contrastive estimation, which tells true tokens from random ones and so
-needs no sum over the vocabulary. Every task trains on all of its documents,
-and the tasks' parameters are averaged. For scoring, the softmax sums of all
-contexts are computed once by batched matrix products.
-
-A word of the class of others also gets its share of that class, from exact
+The model predicts each token from the text before it: the vectors of the last
+two tokens and the mean vector of the tokens before those are weighted and
+added up, and multiplied with the vector of every class. A softmax makes
+probabilities of the products. Frequent words are classes of their own; all
+others share a class with the words of the same ending, so that even a word
+never seen before says something about its text. More text gives more classes.
+
+Training is by noise-contrastive estimation, which tells true tokens from
+random ones and so needs no sum over the classes. The documents are dealt into
+rounds by their ids. In each round, every task starts from the same parameters
+and trains on about a million tokens, and the results are averaged. A small
+corpus is trained in one task, so its scores hardly depend on how the table is
+partitioned.
+
+A word that shares its class also gets its share of that class, from exact
 counts over the whole corpus. Counts of rare words are joined, not broadcast.
 """
 
@@ -30,103 +35,122 @@ from crashlens.llm.words import NOT_SPACE, scan_words
 from crashlens.operators.lineage import cut_lineage
 from crashlens.sources.tables import read_table
 
-#: Words with a class of their own.
-MODEL_WORDS = 1000
 VECTOR_SIZE = 16
 #: Words whose counts every task holds; all others are joined.
 FREQUENT_WORDS = 65_536
 SMOOTHING = 0.1
-BATCH_TOKENS = 4096
+BATCH_TOKENS = 1024
 NOISE_TOKENS = 64
+#: Tokens before the last two that are averaged.
+WINDOW = 48
+#: Each document is trained on in one of these.
+ROUNDS = 4
+#: Tokens that a task trains on, at least, where a round has as many.
+TASK_TOKENS = 1_000_000
 
 #: The token that ends every text.
 END = np.uint64(0x5EED_0F_7E47_E2D)
 
 
-def token_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For some texts at a time: their tokens end to end, and how many each has, its end included."""
+def class_number(tokens: int) -> int:
+    """Words, and as many endings, with a class of their own: 100 for half a million tokens, 1000 for five billion."""
+    return math.ceil(3.76 * tokens**0.25)
+
+
+def tokens_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some texts at a time: their tokens end to end, the tokens' last two bytes, and how many tokens each text has."""
     for scan in scan_words(texts, NOT_SPACE):
         counts = np.diff(scan.bounds) + 1
-        tokens = np.full(len(scan.hashes) + scan.texts, END)
+        tokens, endings = np.full(len(scan.hashes) + scan.texts, END), np.zeros(len(scan.hashes) + scan.texts, np.int32)
         words = np.ones(len(tokens), bool)
         words[np.cumsum(counts) - 1] = False
         tokens[words] = scan.hashes
-        yield tokens, counts
+        before = np.where(scan.ends - scan.starts > 1, scan.data[scan.ends - 2], 0)
+        endings[words] = before.astype(np.int32) * 256 + scan.data[scan.ends - 1]
+        yield tokens, endings, counts
 
 
 def _count_tokens(source: DataFrame) -> DataFrame:
-    """How often each token occurs in the documents marked as ``learned``."""
+    """How often each token occurs in the documents marked as ``learned``, with its ending."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Slices are counted one by one, which bounds the memory; the aggregate adds them up within the task.
-            for tokens, _ in token_hashes(batch.filter(batch.column(1)).column(0)):
-                found, counts = np.unique(tokens, return_counts=True)
+            for tokens, endings, _ in tokens_of(batch.filter(batch.column(1)).column(0)):
+                found, first, counts = np.unique(tokens, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["token", "count"]
+                    [pa.array(found.view(np.int64)), pa.array(endings[first]), pa.array(counts, pa.int64())],
+                    ["token", "ending", "count"],
                 )
 
-    counted = source.select("text", "learned").mapInArrow(count, "token long, count long")
-    return counted.groupBy("token").agg(F.sum("count").alias("count"))
+    counted = source.select("text", "learned").mapInArrow(count, "token long, ending int, count long")
+    return counted.groupBy("token").agg(F.max("ending").alias("ending"), F.sum("count").alias("count"))
 
 
 @dataclass
 class Vocabulary:
-    """The frequent tokens with their counts and classes, in order of their hashes, and corpus totals."""
+    """The classes of all tokens, and the counts of frequent ones.
 
-    tokens: np.ndarray
+    Classes are numbered: words with one of their own, then endings, then all
+    other endings together.
+    """
+
+    tokens: np.ndarray  # frequent tokens, ascending
     counts: np.ndarray
-    classes: np.ndarray
-    class_shares: np.ndarray
-    total: int
-    distinct: int
-    other_total: int
-    other_distinct: int
+    own_classes: np.ndarray  # of the frequent tokens, -1 where the ending decides
+    ending_classes: np.ndarray  # of each of the 65,536 endings
+    sizes: np.ndarray  # smoothed number of tokens in each class
+    own: int
 
     @classmethod
-    def of(cls, tokens: np.ndarray, counts: np.ndarray, total: int, distinct: int, words: int) -> Vocabulary:
-        """``tokens`` and ``counts`` from the most frequent token down."""
-        ranks = np.arange(len(tokens))
-        own = min(words, len(tokens))
+    def of(cls, frequent: pa.Table, endings: pa.Table, classes: int) -> Vocabulary:
+        """From the frequent tokens in falling order, and the ``count`` and ``words`` of each ending."""
+        tokens, counts = frequent["token"].to_numpy().view(np.uint64), frequent["count"].to_numpy()
+        own = min(classes, len(tokens))
+        totals, words = np.zeros(1 << 16), np.zeros(1 << 16)
+        totals[endings["ending"].to_numpy()] = endings["count"].to_numpy()
+        words[endings["ending"].to_numpy()] = endings["words"].to_numpy()
+        np.subtract.at(totals, frequent["ending"].to_numpy()[:own], counts[:own])
+        np.subtract.at(words, frequent["ending"].to_numpy()[:own], 1)
+        common = np.argsort(-totals, kind="stable")[:classes]
+        ending_classes = np.full(1 << 16, own + len(common))
+        ending_classes[common] = own + np.arange(len(common))
+        number = own + len(common) + 1
+        sizes = np.bincount(ending_classes, totals + SMOOTHING * words, number) + SMOOTHING
+        sizes[:own] += counts[:own]
         order = np.argsort(tokens)
-        other = total - int(counts[:own].sum())
-        shares = np.append(counts[:own], other) + SMOOTHING
-        return cls(
-            tokens[order], counts[order], np.minimum(ranks, own)[order], shares / shares.sum(),
-            total, distinct, other, distinct - own,
-        )
+        own_classes = np.where(np.arange(len(tokens)) < own, np.arange(len(tokens)), -1)
+        return cls(tokens[order], counts[order], own_classes[order], ending_classes, sizes, own)
 
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, tokens: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class of each token, and its count or -1 where only the joined counts know it."""
-        other = len(self.class_shares) - 1
+        classes = self.ending_classes[endings]
         if not len(self.tokens):
-            return np.full(len(tokens), other), np.full(len(tokens), -1)
+            return classes, np.full(len(tokens), -1)
         at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
         found = self.tokens[at] == tokens
-        return np.where(found, self.classes[at], other), np.where(found, self.counts[at], -1)
+        return np.where(found & (self.own_classes[at] >= 0), self.own_classes[at], classes), np.where(found, self.counts[at], -1)
 
 
-def contexts(classes: np.ndarray, counts: np.ndarray, blank: int) -> tuple[np.ndarray, np.ndarray]:
-    """The classes one and two tokens before each token; ``blank`` before a text's beginning."""
-    starts = np.cumsum(counts) - counts
-    one, two = np.append(blank, classes[:-1]), np.append([blank, blank], classes[:-2])[: len(classes)]
-    one[starts] = two[starts] = blank
-    two[starts[counts > 1] + 1] = blank
-    return one, two
+def _add_by_class(values: np.ndarray, classes: np.ndarray, into: np.ndarray) -> None:
+    """Add each row of ``values`` to the row of ``into`` that its class names."""
+    order = np.argsort(classes, kind="stable")
+    ordered = classes[order]
+    firsts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    into[ordered[firsts]] += np.add.reduceat(values[order], firsts)
 
 
 class LogBilinearModel:
-    """Vectors of context and predicted classes, weights of the two positions, and a bias for each class."""
+    """Vectors of context and predicted classes, weights of the three parts of a context, and a bias for each class."""
 
     def __init__(self, shares: np.ndarray, size: int = VECTOR_SIZE) -> None:
-        classes = len(shares)
         random = np.random.default_rng(3)
-        self.shares = shares
+        self.shares = shares / shares.sum()
         self.parameters = {
-            "context": random.normal(0, 0.3, (classes + 1, size)),  # the last one stands before a text
-            "position": np.array([np.full(size, 1.0), np.full(size, 0.5)]),
-            "predicted": np.zeros((classes, size)),
-            "bias": np.log(shares),
+            "context": random.normal(0, 0.3, (len(shares), size)).astype(np.float32),
+            "position": np.repeat(np.array([[0.3], [0.3], [1.0]], np.float32), size, axis=1),
+            "predicted": np.zeros((len(shares), size), np.float32),
+            "bias": np.log(self.shares).astype(np.float32),
         }
 
     def flat(self) -> np.ndarray:
@@ -135,93 +159,142 @@ class LogBilinearModel:
     def load(self, flat: np.ndarray) -> None:
         at = 0
         for name, old in self.parameters.items():
-            self.parameters[name] = flat[at : at + old.size].reshape(old.shape)
+            self.parameters[name] = flat[at : at + old.size].reshape(old.shape).astype(np.float32)
             at += old.size
 
-    def train(self, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float = 0.03) -> int:
-        """Noise-contrastive steps over batches of (class, class before, class before that)."""
+    def batches(self, classes: np.ndarray, counts: np.ndarray) -> Iterator[Batch]:
+        """Runs of tokens with what precedes them; ``counts`` are the texts' numbers of tokens."""
+        starts = np.repeat(np.cumsum(counts) - counts, counts)
+        for first in range(0, len(classes), BATCH_TOKENS):
+            last = min(first + BATCH_TOKENS, len(classes))
+            reach = max(first - WINDOW - 2, 0)
+            yield Batch(classes[reach:last], np.maximum(starts[first:last] - reach, 0), first - reach)
+
+    def contexts(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+        """The three parts of each token's context (part, token, vector), and their weighted sum."""
+        vectors = self.parameters["context"][batch.classes]
+        sums = np.zeros((len(vectors) + 1, vectors.shape[1]), np.float32)
+        np.cumsum(vectors, axis=0, out=sums[1:])
+        at = np.arange(batch.first, len(vectors))
+        near = [np.where((at - back >= batch.starts)[:, None], vectors[at - back], 0) for back in (1, 2)]
+        far = (sums[batch.far_ends] - sums[batch.far_starts]) / batch.far_sizes[:, None]
+        parts = np.stack([*near, far])
+        return parts, (parts * self.parameters["position"][:, None]).sum(axis=0)
+
+    def train(self, texts: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.1) -> int:
+        """Noise-contrastive steps over texts, given as classes end to end and the texts' sizes."""
         p, random, seen = self.parameters, np.random.default_rng(7), 0
-        squares = {name: np.full(values.shape, 1.0) for name, values in p.items()}
-        log_noise = np.log(self.shares * NOISE_TOKENS)
-        for target, one, two in batches:
-            noise = random.choice(len(self.shares), NOISE_TOKENS, p=self.shares)
-            first, second = p["context"][one], p["context"][two]
-            guess = first * p["position"][0] + second * p["position"][1]
-            true = np.einsum("ij,ij->i", guess, p["predicted"][target]) + p["bias"][target] - log_noise[target]
-            false = guess @ p["predicted"][noise].T + (p["bias"] - log_noise)[noise]
-            true, false = -1 / (1 + np.exp(true)), 1 / (1 + np.exp(-false))
-            pull = true[:, None] * p["predicted"][target] + false @ p["predicted"][noise]
-            slopes = {name: np.zeros_like(values) for name, values in p.items()}
-            np.add.at(slopes["predicted"], target, true[:, None] * guess)
-            np.add.at(slopes["predicted"], noise, false.T @ guess)
-            slopes["bias"] = np.bincount(target, true, len(self.shares)) + np.bincount(
-                noise, false.sum(axis=0), len(self.shares)
-            )
-            np.add.at(slopes["context"], one, pull * p["position"][0])
-            np.add.at(slopes["context"], two, pull * p["position"][1])
-            slopes["position"] = np.stack([(pull * first).sum(axis=0), (pull * second).sum(axis=0)])
-            for name, slope in slopes.items():
-                squares[name] += slope**2
-                p[name] -= rate * slope / np.sqrt(squares[name])
-            seen += len(target)
+        squares = {name: np.full(values.shape, 1.0, np.float32) for name, values in p.items()}
+        log_noise = np.log(self.shares * NOISE_TOKENS).astype(np.float32)
+        ladder = np.cumsum(self.shares)
+        for classes, counts in texts:
+            for batch in self.batches(classes, counts):
+                target = batch.classes[batch.first :]
+                noise = np.minimum(np.searchsorted(ladder, random.random(NOISE_TOKENS)), len(ladder) - 1)
+                parts, guess = self.contexts(batch)
+                true = np.einsum("ij,ij->i", guess, p["predicted"][target]) + p["bias"][target] - log_noise[target]
+                false = guess @ p["predicted"][noise].T + (p["bias"] - log_noise)[noise]
+                true, false = -1 / (1 + np.exp(true)), 1 / (1 + np.exp(-false))
+                pull = true[:, None] * p["predicted"][target] + false @ p["predicted"][noise]
+                slopes = {name: np.zeros_like(values) for name, values in p.items()}
+                _add_by_class(true[:, None] * guess, target, slopes["predicted"])
+                _add_by_class(false.T @ guess, noise, slopes["predicted"])
+                slopes["bias"] = np.bincount(target, true, len(self.shares)) + np.bincount(
+                    noise, false.sum(axis=0), len(self.shares)
+                )
+                _add_by_class(batch.spread(pull, p["position"]), batch.classes, slopes["context"])
+                slopes["position"] = np.einsum("ptv,tv->pv", parts, pull)
+                for name, slope in slopes.items():
+                    squares[name] += slope**2
+                    p[name] -= (rate * slope / np.sqrt(squares[name])).astype(np.float32)
+                seen += len(target)
         return seen
 
-    def normalisers(self) -> np.ndarray:
-        """The logarithm of the softmax sum for every pair of context classes."""
-        p = self.parameters
-        first, second = p["context"] * p["position"][0], p["context"] * p["position"][1]
-        by_first = np.exp(first @ p["predicted"].T + p["bias"])
-        by_second = np.exp(second @ p["predicted"].T)
-        # exp(a + b) = exp(a) exp(b) turns the sums over classes into one matrix product.
-        return np.log(by_first @ by_second.T)
-
-    def log_probabilities(
-        self, target: np.ndarray, one: np.ndarray, two: np.ndarray, normalisers: np.ndarray
-    ) -> np.ndarray:
-        """Natural logarithms of the normalised probabilities of the classes."""
-        p, found = self.parameters, np.empty(len(target))
-        for first in range(0, len(target), BATCH_TOKENS):
-            part = slice(first, first + BATCH_TOKENS)
-            guess = p["context"][one[part]] * p["position"][0] + p["context"][two[part]] * p["position"][1]
-            found[part] = np.einsum("ij,ij->i", guess, p["predicted"][target[part]]) + p["bias"][target[part]]
-        return found - normalisers[one, two]
-
-
-def _train(source: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
+    def log_probabilities(self, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Natural logarithms of the normalised probabilities of the classes of some texts."""
+        found = [np.zeros(0)]
+        predicted = np.append(self.parameters["predicted"], self.parameters["bias"][:, None], axis=1).T.copy()
+        # A small matrix that is used again stays in the processor's cache.
+        room, ones = np.empty((128, len(self.shares)), np.float32), np.ones(len(self.shares), np.float32)
+        for batch in self.batches(classes, counts):
+            _, guess = self.contexts(batch)
+            guess = np.append(guess, np.ones((len(guess), 1), np.float32), axis=1)
+            target = batch.classes[batch.first :]
+            for first in range(0, len(guess), len(room)):
+                products = np.matmul(guess[first : first + len(room)], predicted, out=room[: len(guess) - first])
+                true = products[np.arange(len(products)), target[first : first + len(room)]].astype(float)
+                highest = products.max(axis=1)
+                products -= highest[:, None]
+                found.append(true - highest - np.log(np.exp(products, out=products) @ ones))
+        return np.concatenate(found)
+
+
+class Batch:
+    """Tokens from ``first`` on, after the tokens that their contexts reach back to."""
+
+    def __init__(self, classes: np.ndarray, starts: np.ndarray, first: int) -> None:
+        self.classes, self.starts, self.first = classes, starts, first
+        at = np.arange(first, len(classes))
+        self.far_ends = np.maximum(at - 2, starts)
+        self.far_starts = np.maximum(at - 2 - WINDOW, starts)
+        self.far_sizes = np.maximum(self.far_ends - self.far_starts, 1).astype(np.float32)
+
+    def spread(self, pull: np.ndarray, position: np.ndarray) -> np.ndarray:
+        """What each token receives from the contexts that it is part of."""
+        size, first = len(self.classes), self.first
+        # Far parts are ranges of tokens. A token is in the parts that start up to it, less those that end up to it.
+        sums = np.zeros((len(pull) + 1, pull.shape[1]), np.float32)
+        np.cumsum(pull * (position[2] / self.far_sizes[:, None]), axis=0, out=sums[1:])
+        at = np.arange(size)
+        received = sums[np.searchsorted(self.far_starts, at, side="right")]
+        received -= sums[np.searchsorted(self.far_ends, at, side="right")]
+        for back in (1, 2):
+            inside = np.arange(first, size) - back >= self.starts
+            near = np.where(inside[:, None], pull * position[back - 1], 0)
+            received[max(first - back, 0) : size - back] += near[max(back - first, 0) :]
+        return received
+
+
+def _train(source: DataFrame, vocabulary: Vocabulary, total: int) -> LogBilinearModel:
     """Train on all documents marked as ``learned``; tasks count by their numbers of tokens."""
-    model = LogBilinearModel(vocabulary.class_shares)
-    blank = len(vocabulary.class_shares)
+    model = LogBilinearModel(vocabulary.sizes)
+    for number in range(ROUNDS if total else 0):
+        start = model.flat()
+        dealt = source.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).where("learned")
+        texts = dealt.select("text").coalesce(max(total // ROUNDS // TASK_TOKENS, 1))
+
+        def train(batches: Iterator[pa.RecordBatch], start: np.ndarray = start) -> Iterator[pa.RecordBatch]:
+            def classes_of() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                for batch in batches:
+                    for tokens, endings, counts in tokens_of(batch.column(0)):
+                        yield vocabulary.find(tokens, endings)[0], counts
+
+            own = LogBilinearModel(vocabulary.sizes)
+            own.load(start)
+            seen = own.train(classes_of())
+            if seen:
+                values = own.flat()
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.arange(len(values), dtype=np.int32)),
+                        pa.array(values),
+                        pa.array(np.full(len(values), seen)),
+                    ],
+                    ["parameter", "value", "seen"],
+                )
 
-    def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for batch in batches:
-            for tokens, counts in token_hashes(batch.filter(batch.column(1)).column(0)):
-                classes, _ = vocabulary.find(tokens)
-                one, two = contexts(classes, counts, blank)
-                for first in range(0, len(classes), BATCH_TOKENS):
-                    part = slice(first, first + BATCH_TOKENS)
-                    yield classes[part], one[part], two[part]
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = LogBilinearModel(vocabulary.class_shares)
-        seen = own.train(batches_of(batches))
-        if seen:
-            values = own.flat()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(values))), pa.array(values * seen), pa.array(np.full(len(values), float(seen)))],
-                ["parameter", "value", "weight"],
-            )
-
-    trained = source.select("text", "learned").mapInArrow(train, "parameter long, value double, weight double")
-    means = trained.groupBy("parameter").agg((F.sum("value") / F.sum("weight")).alias("mean")).toArrow()
-    if means.num_rows:
-        flat = np.zeros(means.num_rows)
-        flat[means["parameter"].to_numpy()] = means["mean"].to_numpy()
-        model.load(flat)
+        trained = texts.mapInArrow(train, "parameter int, value float, seen long")
+        mean = F.sum(F.col("value") * F.col("seen")) / F.sum("seen")
+        means = trained.groupBy("parameter").agg(mean.alias("mean")).toArrow()
+        if means.num_rows:
+            flat = np.zeros(means.num_rows)
+            flat[means["parameter"].to_numpy()] = means["mean"].to_numpy()
+            model.load(flat)
     return model
 
 
 def score_documents(
-    docs: DataFrame, learned: Column, id_column: str = "doc_id", text_column: str = "text", words: int = MODEL_WORDS
+    docs: DataFrame, learned: Column, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Learn from the documents for which ``learned`` holds, and score all.
 
@@ -229,35 +302,34 @@ def score_documents(
     in what was learned), ``train_tokens``, ``base_score`` (smoothed counts of
     single tokens) and ``score`` (the model), both decimal logarithms of the
     text's probability. Null and empty texts are one token, their end. Ids
-    must identify documents; other columns are ignored.
+    must identify documents: the figures of rows with the same id are added
+    up. Other columns are ignored. An empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
     source = docs.select(
         F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned")
     )
     counts = cut_lineage(_count_tokens(source))
-    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    # At most 65,536 endings of two bytes.
+    endings = counts.groupBy("ending").agg(F.sum("count").alias("count"), F.count("*").alias("words")).toArrow()
+    total, distinct = int(np.sum(endings["count"].to_numpy())), int(np.sum(endings["words"].to_numpy()))
     frequent = counts.orderBy(F.desc("count"), "token").limit(FREQUENT_WORDS).toArrow()
-    vocabulary = Vocabulary.of(
-        frequent["token"].to_numpy().view(np.uint64), frequent["count"].to_numpy(), totals[0], totals[1], words
-    )
-    model = _train(source, vocabulary)
-    normalisers = model.normalisers().astype(np.float32)
-    blank = len(vocabulary.class_shares)
+    vocabulary = Vocabulary.of(frequent, endings, class_number(total))
+    model = _train(source, vocabulary, total)
     id_type = StructType([source.schema["doc_id"]]).simpleString()[len("struct<") : -1]
-    sums = "learned: boolean, tokens: long, known: long, base: double, other: double, model: double, others: long"
+    sums = "learned: boolean, tokens: long, known: long, base: double, model: double"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of a rare token and its number; a document's first row also holds its other sums."""
         for batch in batches:
             first_text = 0
-            for tokens, sizes in token_hashes(batch.column(1)):
+            for tokens, token_endings, sizes in tokens_of(batch.column(1)):
                 text = np.repeat(np.arange(len(sizes)), sizes)
-                classes, count = vocabulary.find(tokens)
-                one, two = contexts(classes, sizes, blank)
-                chance = model.log_probabilities(classes, one, two, normalisers) / math.log(10)
-                rare, other = count < 0, classes == blank - 1
+                classes, count = vocabulary.find(tokens, token_endings)
+                rare, shared = count < 0, classes >= vocabulary.own
                 logs = np.where(rare, 0.0, np.log10(np.maximum(count, 0) + SMOOTHING))
+                chance = model.log_probabilities(classes, sizes) / math.log(10)
+                chance += np.where(shared, logs - np.log10(vocabulary.sizes)[classes], 0.0)
 
                 def by_text(values: np.ndarray) -> np.ndarray:
                     return np.bincount(text, values, len(sizes))
@@ -270,35 +342,28 @@ def score_documents(
                     pa.array(sizes, pa.int64()),
                     pa.array(by_text(~rare).astype(np.int64)),
                     pa.array(by_text(logs)),
-                    pa.array(by_text(np.where(other, logs, 0.0))),
                     pa.array(by_text(chance)),
-                    pa.array(by_text(other).astype(np.int64)),
                 ]
-                names = ["learned", "tokens", "known", "base", "other", "model", "others"]
-                sums = pa.StructArray.from_arrays(fields, names)
+                numbers = pa.StructArray.from_arrays(fields, ["learned", "tokens", "known", "base", "model"])
                 picked = pa.array(np.where(heads, rows, 0), mask=~heads)
                 keys = np.concatenate([np.arange(len(sizes)).astype(np.int64) + first_text, tokens[rare].view(np.int64)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows + first_text)), pa.array(keys), sums.take(picked)],
+                    [batch.column(0).take(pa.array(rows + first_text)), pa.array(keys), numbers.take(picked)],
                     ["doc_id", "token", "sums"],
                 )
                 first_text += len(sizes)
 
     scored = source.mapInArrow(score, f"{id_type}, token long, sums struct<{sums}>")
     rare_log = F.when(F.col("sums").isNull(), F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).otherwise(0.0)
-    total = vocabulary.total + SMOOTHING * (vocabulary.distinct + 1)
-    other_total = vocabulary.other_total + SMOOTHING * (vocabulary.other_distinct + 1)
     return (
-        scored.join(counts, "token", "left")
+        scored.join(counts.select("token", "count"), "token", "left")
         .groupBy("doc_id")
         .agg(
             F.max("sums.learned").alias("learned"),
             F.sum("sums.tokens").alias("n_tokens"),
             (F.sum("sums.known") + F.count_if(F.col("sums").isNull() & F.col("count").isNotNull())).alias("n_known"),
             F.sum("sums.base").alias("base"),
-            F.sum("sums.other").alias("other"),
             F.sum("sums.model").alias("model"),
-            F.sum("sums.others").alias("others"),
             F.sum(rare_log).alias("rare"),
         )
         .select(
@@ -306,9 +371,11 @@ def score_documents(
             "learned",
             "n_tokens",
             "n_known",
-            F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-            (F.col("base") + F.col("rare") - F.col("n_tokens") * math.log10(total)).alias("base_score"),
-            (F.col("model") + F.col("other") + F.col("rare") - F.col("others") * math.log10(other_total)).alias("score"),
+            F.lit(total).cast("long").alias("train_tokens"),
+            (
+                F.col("base") + F.col("rare") - F.col("n_tokens") * math.log10(total + SMOOTHING * (distinct + 1))
+            ).alias("base_score"),
+            (F.col("model") + F.col("rare")).alias("score"),
         )
     )
 

@@ -262,11 +262,33 @@ def test_language_model_probabilities_add_up_and_beat_single_words(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
     assert {r.n_tokens for r in rows if r.doc_id == 400} == {1}
     model = language_model.LogBilinearModel(np.array([0.5, 0.3, 0.2]))
-    model.parameters["predicted"] += 0.3
-    sums = model.normalisers()
-    one = np.array([0, 1, 3])
-    total = sum(np.exp(model.log_probabilities(np.full(3, c), one, one[::-1], sums)) for c in range(3))
-    assert np.allclose(total, 1)
+    model.parameters["predicted"] += np.arange(48).reshape(3, 16) / 100
+    # The third token of the second text can be any class; its chances must add up.
+    last = [model.log_probabilities(np.array([0, 1, 2, 0, c]), np.array([2, 3]))[-1] for c in range(3)]
+    assert np.isclose(np.exp(last).sum(), 1)
+
+
+def test_language_model_slopes_follow_the_contexts():
+    random = np.random.default_rng(1)
+    model = language_model.LogBilinearModel(np.ones(5), size=3)
+    classes, counts = random.integers(0, 5, 2500), np.array([1, 1300, 2, 1197])
+    for batch in model.batches(classes, counts):
+        pull = random.normal(size=(len(batch.classes) - batch.first, 3)).astype(np.float32)
+        received = batch.spread(pull, model.parameters["position"])
+        # The contexts are linear in the vectors, so both ways of adding up must agree.
+        vectors = model.parameters["context"][batch.classes]
+        assert np.isclose((model.contexts(batch)[1] * pull).sum(), (received * vectors).sum(), rtol=1e-3, atol=1e-2)
+
+
+def test_language_model_learns_from_context_whatever_the_partitions(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    scores = []
+    for parts in (1, 32):
+        scored = language_model.score_documents(table.repartition(parts), F.col("doc_id") % 10 != 0)
+        scores.append(scored.where("NOT learned").agg(F.sum("base_score"), F.sum("score")).first())
+    (base, one), (_, many) = scores
+    assert one > 0.95 * base  # logarithms are negative
+    assert abs(one - many) < 0.01 * abs(one)
 
 
 def test_severity_orders_grades_on_held_out_documents(spark):
