@@ -1,9 +1,10 @@
 """Scoring texts with a log-bilinear neural language model.
 
-The model predicts each token from the text before it: the vectors of the last
-two tokens and the mean vector of the tokens before those are weighted and
-added up, and multiplied with the vector of every class. A softmax makes
-probabilities of the products. Frequent words are classes of their own; all
+The model predicts each token from the text before it: the vector of the last
+token and the mean vector of some dozens before are weighted and added up, and
+multiplied with the vector of every class. A softmax makes probabilities of the
+products. The mean is renewed every few tokens, so that its part of the
+softmax is computed once for all of them. Frequent words are classes of their own; all
 others share a class with the words of the same ending, so that even a word
 never seen before says something about its text. More text gives more classes.
 
@@ -41,8 +42,9 @@ FREQUENT_WORDS = 65_536
 SMOOTHING = 0.1
 BATCH_TOKENS = 1024
 NOISE_TOKENS = 64
-#: Tokens before the last two that are averaged.
+#: Tokens that are averaged, and the number of tokens after which the mean is renewed.
 WINDOW = 48
+BLOCK = 8
 #: Each document is trained on in one of these.
 ROUNDS = 4
 #: Tokens that a task trains on, at least, where a round has as many.
@@ -141,14 +143,14 @@ def _add_by_class(values: np.ndarray, classes: np.ndarray, into: np.ndarray) ->
 
 
 class LogBilinearModel:
-    """Vectors of context and predicted classes, weights of the three parts of a context, and a bias for each class."""
+    """Vectors of context and predicted classes, weights of the two parts of a context, and a bias for each class."""
 
     def __init__(self, shares: np.ndarray, size: int = VECTOR_SIZE) -> None:
         random = np.random.default_rng(3)
         self.shares = shares / shares.sum()
         self.parameters = {
             "context": random.normal(0, 0.3, (len(shares), size)).astype(np.float32),
-            "position": np.repeat(np.array([[0.3], [0.3], [1.0]], np.float32), size, axis=1),
+            "position": np.repeat(np.array([[0.5], [1.0]], np.float32), size, axis=1),
             "predicted": np.zeros((len(shares), size), np.float32),
             "bias": np.log(self.shares).astype(np.float32),
         }
@@ -167,19 +169,16 @@ class LogBilinearModel:
         starts = np.repeat(np.cumsum(counts) - counts, counts)
         for first in range(0, len(classes), BATCH_TOKENS):
             last = min(first + BATCH_TOKENS, len(classes))
-            reach = max(first - WINDOW - 2, 0)
-            yield Batch(classes[reach:last], np.maximum(starts[first:last] - reach, 0), first - reach)
+            reach = max(first - WINDOW - BLOCK, 0)
+            yield Batch(classes[reach:last], starts[first:last] - reach, first - reach)
 
     def contexts(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
-        """The three parts of each token's context (part, token, vector), and their weighted sum."""
+        """The vector of the token before each token, and the mean vector of each block."""
         vectors = self.parameters["context"][batch.classes]
         sums = np.zeros((len(vectors) + 1, vectors.shape[1]), np.float32)
         np.cumsum(vectors, axis=0, out=sums[1:])
-        at = np.arange(batch.first, len(vectors))
-        near = [np.where((at - back >= batch.starts)[:, None], vectors[at - back], 0) for back in (1, 2)]
-        far = (sums[batch.far_ends] - sums[batch.far_starts]) / batch.far_sizes[:, None]
-        parts = np.stack([*near, far])
-        return parts, (parts * self.parameters["position"][:, None]).sum(axis=0)
+        near = np.where(batch.follows[:, None], vectors[np.arange(batch.first, len(vectors)) - 1], 0)
+        return near, (sums[batch.far_ends] - sums[batch.far_starts]) / batch.far_sizes[:, None]
 
     def train(self, texts: Iterator[tuple[np.ndarray, np.ndarray]], rate: float = 0.1) -> int:
         """Noise-contrastive steps over texts, given as classes end to end and the texts' sizes."""
@@ -191,7 +190,8 @@ class LogBilinearModel:
             for batch in self.batches(classes, counts):
                 target = batch.classes[batch.first :]
                 noise = np.minimum(np.searchsorted(ladder, random.random(NOISE_TOKENS)), len(ladder) - 1)
-                parts, guess = self.contexts(batch)
+                near, far = self.contexts(batch)
+                guess = near * p["position"][0] + (far * p["position"][1])[batch.blocks]
                 true = np.einsum("ij,ij->i", guess, p["predicted"][target]) + p["bias"][target] - log_noise[target]
                 false = guess @ p["predicted"][noise].T + (p["bias"] - log_noise)[noise]
                 true, false = -1 / (1 + np.exp(true)), 1 / (1 + np.exp(-false))
@@ -203,7 +203,7 @@ class LogBilinearModel:
                     noise, false.sum(axis=0), len(self.shares)
                 )
                 _add_by_class(batch.spread(pull, p["position"]), batch.classes, slopes["context"])
-                slopes["position"] = np.einsum("ptv,tv->pv", parts, pull)
+                slopes["position"] = np.stack([(near * pull).sum(axis=0), (far * batch.by_block(pull)).sum(axis=0)])
                 for name, slope in slopes.items():
                     squares[name] += slope**2
                     p[name] -= (rate * slope / np.sqrt(squares[name])).astype(np.float32)
@@ -212,46 +212,66 @@ class LogBilinearModel:
 
     def log_probabilities(self, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Natural logarithms of the normalised probabilities of the classes of some texts."""
-        found = [np.zeros(0)]
-        predicted = np.append(self.parameters["predicted"], self.parameters["bias"][:, None], axis=1).T.copy()
-        # A small matrix that is used again stays in the processor's cache.
-        room, ones = np.empty((128, len(self.shares)), np.float32), np.ones(len(self.shares), np.float32)
+        p, found = self.parameters, [np.zeros(0)]
+        # exp(a + b) = exp(a) exp(b): the part of the last token is one of a few, that of the mean is shared by a block.
+        # The last row stands for no token before.
+        by_class = np.append(p["context"] * p["position"][0], np.zeros((1, p["context"].shape[1]), np.float32), axis=0)
+        near_powers, near_highest = _powers(by_class @ p["predicted"].T + p["bias"])
         for batch in self.batches(classes, counts):
-            _, guess = self.contexts(batch)
-            guess = np.append(guess, np.ones((len(guess), 1), np.float32), axis=1)
+            near, far = self.contexts(batch)
+            far *= p["position"][1]
             target = batch.classes[batch.first :]
-            for first in range(0, len(guess), len(room)):
-                products = np.matmul(guess[first : first + len(room)], predicted, out=room[: len(guess) - first])
-                true = products[np.arange(len(products)), target[first : first + len(room)]].astype(float)
-                highest = products.max(axis=1)
-                products -= highest[:, None]
-                found.append(true - highest - np.log(np.exp(products, out=products) @ ones))
+            before = batch.classes[np.arange(batch.first, len(batch.classes)) - 1]
+            before = np.where(batch.follows, before, len(by_class) - 1)
+            far_powers, far_highest = _powers(far @ p["predicted"].T)
+            sums = np.empty(len(target))
+            for first in range(0, len(target), 128):  # small enough for the processor's cache
+                part = slice(first, first + 128)
+                sums[part] = np.einsum("ij,ij->i", near_powers[before[part]], far_powers[batch.blocks[part]])
+            guess = near * p["position"][0] + far[batch.blocks]
+            true = np.einsum("ij,ij->i", guess, p["predicted"][target]) + p["bias"][target]
+            found.append(true - near_highest[before] - far_highest[batch.blocks] - np.log(sums))
         return np.concatenate(found)
 
 
+def _powers(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of each row less its highest value, and these highest values."""
+    highest = products.max(axis=1)
+    products -= highest[:, None]
+    return np.exp(products, out=products), highest
+
+
 class Batch:
-    """Tokens from ``first`` on, after the tokens that their contexts reach back to."""
+    """Tokens from ``first`` on, after the tokens that their contexts reach back to.
+
+    ``starts`` are the first tokens of their texts. Blocks are counted from there.
+    """
 
     def __init__(self, classes: np.ndarray, starts: np.ndarray, first: int) -> None:
-        self.classes, self.starts, self.first = classes, starts, first
+        self.classes, self.first = classes, first
         at = np.arange(first, len(classes))
-        self.far_ends = np.maximum(at - 2, starts)
-        self.far_starts = np.maximum(at - 2 - WINDOW, starts)
+        self.follows = at > starts
+        anchors = at - (at - starts) % BLOCK
+        self.firsts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+        self.blocks = np.repeat(np.arange(len(self.firsts)), np.diff(np.append(self.firsts, len(at))))
+        self.far_ends = anchors[self.firsts]
+        self.far_starts = np.maximum(self.far_ends - WINDOW, np.maximum(starts[self.firsts], 0))
         self.far_sizes = np.maximum(self.far_ends - self.far_starts, 1).astype(np.float32)
 
+    def by_block(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.firsts)
+
     def spread(self, pull: np.ndarray, position: np.ndarray) -> np.ndarray:
         """What each token receives from the contexts that it is part of."""
-        size, first = len(self.classes), self.first
-        # Far parts are ranges of tokens. A token is in the parts that start up to it, less those that end up to it.
-        sums = np.zeros((len(pull) + 1, pull.shape[1]), np.float32)
-        np.cumsum(pull * (position[2] / self.far_sizes[:, None]), axis=0, out=sums[1:])
-        at = np.arange(size)
+        # Means are of ranges of tokens. A token is in those that start up to it, less those that end up to it.
+        sums = np.zeros((len(self.firsts) + 1, pull.shape[1]), np.float32)
+        np.cumsum(self.by_block(pull) * (position[1] / self.far_sizes[:, None]), axis=0, out=sums[1:])
+        at = np.arange(len(self.classes))
         received = sums[np.searchsorted(self.far_starts, at, side="right")]
         received -= sums[np.searchsorted(self.far_ends, at, side="right")]
-        for back in (1, 2):
-            inside = np.arange(first, size) - back >= self.starts
-            near = np.where(inside[:, None], pull * position[back - 1], 0)
-            received[max(first - back, 0) : size - back] += near[max(back - first, 0) :]
+        near = np.where(self.follows[:, None], pull * position[0], 0)
+        skipped = int(self.first == 0)  # nothing stands before the very first token
+        received[self.first - 1 + skipped : -1] += near[skipped:]
         return received
 
 

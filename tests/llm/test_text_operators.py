@@ -277,7 +277,9 @@ def test_language_model_slopes_follow_the_contexts():
         received = batch.spread(pull, model.parameters["position"])
         # The contexts are linear in the vectors, so both ways of adding up must agree.
         vectors = model.parameters["context"][batch.classes]
-        assert np.isclose((model.contexts(batch)[1] * pull).sum(), (received * vectors).sum(), rtol=1e-3, atol=1e-2)
+        near, far = model.contexts(batch)
+        guess = near * model.parameters["position"][0] + (far * model.parameters["position"][1])[batch.blocks]
+        assert np.isclose((guess * pull).sum(), (received * vectors).sum(), rtol=1e-3, atol=1e-2)
 
 
 def test_language_model_learns_from_context_whatever_the_partitions(spark, sf001):
