@@ -293,12 +293,19 @@ _ARRIVAL_SCHEMA = "record_id LONG, year INT, month INT, arrival_us LONG, feed_se
 
 
 def _earliest_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A record's earliest version-1 arrival, then smallest feed_seq, passed on the first time it is seen."""
-    if state.exists:
+    """A record's earliest version-1 arrival, then smallest feed_seq, with sign 1.
+
+    When an earlier one comes in a later batch, the one passed on before
+    follows with sign -1, which takes its count back.
+    """
+    first = pd.concat(list(batches), ignore_index=True).nsmallest(1, ["arrival_us", "feed_seq"])
+    found = tuple(None if first[c].isna().iloc[0] else int(first[c].iloc[0]) for c in first.columns)
+    passed_on = [tuple(state.get)] if state.exists else []
+    if passed_on and passed_on[0][-2:] <= found[-2:]:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    state.update((True,))
-    yield rows.nsmallest(1, ["arrival_us", "feed_seq"])
+    state.update(found)
+    rows = [(*found, 1), *((*row, -1) for row in passed_on)]
+    yield pd.DataFrame(rows, columns=[*first.columns, "sign"]).astype("Int64")
 
 
 def _deadline_us():
@@ -317,7 +324,8 @@ def monthly_counts_with_lateness(stream: DataFrame, out: str, checkpoint: str,
     """New records per crash month; months close 30 days after they end.
 
     Each record counts once, by its earliest version-1 delivery, kept by a
-    state operator keyed by record_id. The sink holds the on-time counts of
+    state operator keyed by record_id. Should an earlier one come in a later
+    batch, the record's count moves to where that one belongs. The sink holds the on-time counts of
     open months and the arrival-time clock (the latest arrival seen) in a
     small ledgered table; a month is emitted and dropped from it once the
     clock passes the month's deadline, and records arriving after their
@@ -328,7 +336,7 @@ def monthly_counts_with_lateness(stream: DataFrame, out: str, checkpoint: str,
     )
     # The earliest version-1 delivery decides; its month must then be valid.
     firsts = candidates.groupBy("record_id").applyInPandasWithState(
-        _earliest_arrival, _ARRIVAL_SCHEMA, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
+        _earliest_arrival, f"{_ARRIVAL_SCHEMA}, sign INT", _ARRIVAL_SCHEMA, "append", GroupStateTimeout.NoTimeout
     ).where(F.col("year").between(first_year, last_year) & F.col("month").between(1, 12))
     open_store = _open_months(out)
 
@@ -343,8 +351,8 @@ def monthly_counts_with_lateness(stream: DataFrame, out: str, checkpoint: str,
         held = spark.read.parquet(entries[upto - 1][1]) if upto else None
         rows = batch.withColumn("deadline", _deadline_us())
         per_month = rows.groupBy("year", "month").agg(
-            F.count_if(F.col("arrival_us") < F.col("deadline")).alias("on_time"),
-            F.count_if(F.col("arrival_us") >= F.col("deadline")).alias("late"),
+            F.sum(F.when(F.col("arrival_us") < F.col("deadline"), F.col("sign")).otherwise(0)).alias("on_time"),
+            F.sum(F.when(F.col("arrival_us") >= F.col("deadline"), F.col("sign")).otherwise(0)).alias("late"),
             F.max("arrival_us").alias("latest"),
         )
         if held is not None:
@@ -376,11 +384,11 @@ def monthly_counts_with_lateness(stream: DataFrame, out: str, checkpoint: str,
             closed = totals.where(F.col("deadline") <= F.lit(clock)).select(
                 "year", "month", "counted", F.lit(0).cast("long").alias("late")
             )
-            late = totals.where(F.col("late") > 0).select(
+            late = totals.where(F.col("late") != 0).select(
                 "year", "month", F.lit(0).cast("long").alias("counted"), "late"
             )
             path = incremental._new_state_path(out, step)
-            closed.unionByName(late).where((F.col("counted") > 0) | (F.col("late") > 0)).write.parquet(path)
+            closed.unionByName(late).where((F.col("counted") != 0) | (F.col("late") != 0)).write.parquet(path)
             incremental._record(spark, out, step, path, batch_id)
         finally:
             totals.unpersist()
@@ -397,10 +405,10 @@ def monthly_counts_table(spark: SparkSession, out: str) -> DataFrame:
     still_open = spark.read.parquet(held).where(F.col("year").isNotNull()).select(
         "year", "month", "counted", F.lit(0).cast("long").alias("late")
     )
-    rows = rows.unionByName(still_open.where(F.col("counted") > 0))
+    rows = rows.unionByName(still_open)
     return rows.groupBy("year", "month").agg(
         F.sum("counted").cast("long").alias("counted"), F.sum("late").cast("long").alias("late")
-    )
+    ).where((F.col("counted") > 0) | (F.col("late") > 0))
 
 
 # Hotspot alerts.

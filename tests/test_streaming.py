@@ -173,10 +173,16 @@ def test_monthly_counts_include_open_months(spark, scratch_dir):
     path, out, ckpt = (os.path.join(scratch_dir, name) for name in ("arrivals", "monthly", "monthly-ckpt"))
     # Made-up deliveries: the first file ends while December is open, the second closes it with a late record.
     # Of record 3's two copies of one instant the first, with the smaller feed_seq, counts.
-    files = [[(1, 12, "2016-01-05"), (2, 12, "2016-01-06"), (3, 10, "2016-01-05"), (3, 11, "2016-01-05")], [(4, 12, "2016-03-01")]]
-    for rows, want in zip(files, [{12: (2, 0), 10: (0, 1)}, {12: (2, 1), 10: (0, 1)}]):
+    # The third file brings earlier copies: record 1 moves to November, 4 is on time after all, 2 has no month any more.
+    files = [
+        [(1, 12, "2016-01-05"), (2, 12, "2016-01-06"), (3, 10, "2016-01-05"), (3, 11, "2016-01-05")],
+        [(4, 12, "2016-03-01"), (1, 9, "2016-03-01")],
+        [(1, 11, "2015-12-01"), (4, 12, "2016-01-02"), (2, None, "2016-01-01"), (3, 8, "2016-01-06")],
+    ]
+    wanted = [{12: (2, 0), 10: (0, 1)}, {12: (2, 1), 10: (0, 1)}, {11: (1, 0), 12: (1, 0), 10: (0, 1)}]
+    for rows, want in zip(files, wanted):
         given = spark.createDataFrame(rows, "record_id long, month int, received_at string")
-        given = given.withColumns({"version": F.lit(1), "year": F.lit(2015), "feed_seq": F.col("month")})
+        given = given.withColumns({"version": F.lit(1), "year": F.lit(2015), "feed_seq": F.coalesce("month", F.lit(0))})
         columns = [
             (F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in FEED_SCHEMA.fields
