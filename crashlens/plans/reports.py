@@ -17,7 +17,7 @@ at any input size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.counting import filter_injury_type, grouped_count, sort_by_count
@@ -149,45 +149,36 @@ def report_bundle(crashes: DataFrame, severity: str = INCAPACITATING) -> DataFra
     return stack_reports(reports(crashes, severity))
 
 
-def _law(name: str, holds) -> DataFrame:
-    return holds.select(F.lit(name).alias("law"), F.coalesce(F.col("holds"), F.lit(True)).alias("holds"))
+def consistency_check(crashes: DataFrame, bundle: DataFrame | None = None) -> DataFrame:
+    """Check the laws linking the four reports and the input row count, one row per law.
 
-
-def consistency_check(crashes: DataFrame, severity: str = INCAPACITATING) -> DataFrame:
-    """Check the laws linking the four reports and the input row count.
-
-    Each report is computed on its own from ``crashes``; every law is one
-    global aggregate, so the check is one row per law.
+    ``bundle`` holds the reports to check, stacked as by ``stack_reports``;
+    without it, those of ``crashes`` are computed. A missing report breaks the
+    laws that it is part of, unless there are no crashes.
     """
-    a1 = crashes_by_year_and_type(crashes)
-    a2 = crashes_by_year_and_factor(crashes)
-    a3 = crashes_by_factor(crashes)
-    a4 = incapacitating_by_factor(crashes, severity)
-    minus_rows = crashes.select(F.lit(-1).cast("long").alias("v"))
-
-    def sums_to_rows(report: DataFrame) -> DataFrame:
-        diff = report.select(F.col("count").alias("v")).unionByName(minus_rows)
-        return diff.agg((F.coalesce(F.sum("v"), F.lit(0)) == 0).alias("holds"))
-
-    a2_by_factor = a2.groupBy("primary_factor").agg(F.sum("count").alias("years"))
-    a2_vs_a3 = a2_by_factor.join(
-        a3, a2_by_factor["primary_factor"].eqNullSafe(a3["primary_factor"]), "full"
-    ).agg(F.bool_and(F.coalesce(F.col("years") == F.col("count"), F.lit(False))).alias("holds"))
-    a3r = a3.select(F.col("primary_factor").alias("f3"), F.col("count").alias("c3"))
-    a4_vs_a3 = a4.join(a3r, a4["primary_factor"].eqNullSafe(a3r["f3"]), "left").agg(
-        F.bool_and(F.coalesce(F.col("count") <= F.col("c3"), F.lit(False))).alias("holds")
+    if bundle is None:
+        bundle = report_bundle(crashes)
+    rows = crashes.agg(F.count("*").alias("count")).withColumn("report", F.lit("rows"))
+    names = dict(zip(("a1", "a2", "a3", "a4"), REPORT_NAMES), rows="rows")
+    by_factor = (
+        bundle.select("report", "primary_factor", "count")
+        .unionByName(rows, allowMissingColumns=True)
+        .groupBy("primary_factor")
+        .agg(*[F.sum(F.when(F.col("report") == name, F.col("count"))).alias(key) for key, name in names.items()])
     )
-    laws = [
-        _law("a1_sum", sums_to_rows(a1)),
-        _law("a2_sum", sums_to_rows(a2)),
-        _law("a3_sum", sums_to_rows(a3)),
-        _law("a2_years_equal_a3", a2_vs_a3),
-        _law("a4_within_a3", a4_vs_a3),
-    ]
-    out = laws[0]
-    for law in laws[1:]:
-        out = out.unionByName(law)
-    return out
+
+    def sums_to_rows(report: str) -> Column:
+        return F.coalesce(F.sum(report), F.lit(0)) == F.sum("rows")
+
+    laws = {
+        "a1_sum": sums_to_rows("a1"),
+        "a2_sum": sums_to_rows("a2"),
+        "a3_sum": sums_to_rows("a3"),
+        "a2_years_equal_a3": F.bool_and(F.col("a2").eqNullSafe(F.col("a3"))),
+        "a4_within_a3": F.bool_and(F.col("a4").isNull() | F.coalesce(F.col("a4") <= F.col("a3"), F.lit(False))),
+    }
+    checked = by_factor.agg(*[holds.alias(law) for law, holds in laws.items()])
+    return checked.select(F.inline(F.array(*[F.struct(F.lit(law).alias("law"), F.col(law).alias("holds")) for law in laws])))
 
 
 # Portable statements of each report's result in DuckDB's SQL dialect, over a

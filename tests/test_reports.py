@@ -212,3 +212,22 @@ def test_bundle_scans_the_input_once(spark, sf001):
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1
     assert final.count("ReusedExchange") == 3
+
+
+def test_consistency_check_finds_damaged_reports(spark):
+    # Made-up crashes; each damage is to one stored count and breaks the laws named beside it.
+    rows = [(2015, "A", "F", "Incapacitating"), (2014, "A", "F", "Fatal"), (2014, None, None, "Incapacitating")]
+    given = spark.createDataFrame(rows, "year int, collision_type string, primary_factor string, injury_type string")
+    bundle = R.report_bundle(given)
+    damages = {
+        "collisionTypeCountPerYear": {"a1_sum"},
+        "injuriesPerFactorPerYear": {"a2_sum", "a2_years_equal_a3"},
+        "injuriesPerFactor": {"a3_sum", "a2_years_equal_a3"},
+        "casualtyPerFactor": {"a4_within_a3"},
+        "none": set(),
+    }
+    for report, broken in damages.items():
+        damaged = bundle.withColumn("count", F.when(F.col("report") == report, F.col("count") + 5).otherwise(F.col("count")))
+        found = R.consistency_check(given, damaged).collect()
+        assert len(found) == 5
+        assert {r["law"] for r in found if not r["holds"]} == broken
