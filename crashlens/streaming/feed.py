@@ -21,15 +21,11 @@ restart is recognised and skipped, and nothing is applied twice.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark import cloudpickle
 
 from ..functions.dates import MICROS_PER_DAY, crash_date
 from ..operators.feed import dedup_deliveries as first_deliveries
@@ -37,10 +33,6 @@ from ..plans import incremental
 from ..plans.reports import BUNDLE_COLUMNS, fine_counts
 from ..schema import CRASH_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, INCAPACITATING, REPORT_NAMES
 
-# Executors run this module's Python functions; ship their code with them
-# so the package need not be installed where the tasks run.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def read_feed_files(spark: SparkSession, folder: str, files_per_batch: int = 2) -> DataFrame:
     """Change messages as a stream of Parquet files landing in ``folder``."""
@@ -51,9 +43,8 @@ def read_feed_files(spark: SparkSession, folder: str, files_per_batch: int = 2)
     )
 
 
-def _start(df: DataFrame, checkpoint: str, handler=None, mode: str = "append",
-           once: bool = True) -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
+def _start(df: DataFrame, checkpoint: str, handler=None, once: bool = True) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint)
     if handler is not None:
         writer = writer.foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if once else writer
@@ -177,51 +168,58 @@ def reports_table(spark: SparkSession, out: str) -> DataFrame:
     return incremental.stored_reports(spark, f"{out.rstrip('/')}/reports")
 
 
-# Passing each change on once.
+# Rows that come first of their key, looked up in what earlier batches wrote.
 
-_DEDUP_STATE = "seen BOOLEAN"
-_SMALLEST_STATE = "feed_seq LONG"
 
+def _new_firsts(batch: DataFrame, earlier: DataFrame | None, keys: list[str], order: list[str]) -> DataFrame:
+    """The first row of each key in ``batch``, if no row of ``earlier`` comes before it.
 
-def _smaller_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A change's delivery with the smallest feed_seq, unless one as small was passed on before."""
-    first = pd.concat(list(batches), ignore_index=True).nsmallest(1, "feed_seq")
-    feed_seq = int(first["feed_seq"].iloc[0])
-    if not state.exists or feed_seq < state.get[0]:
-        state.update((feed_seq,))
-        yield first
+    ``order`` names the columns that decide; among them, ``_new`` is 1 for rows
+    of the batch and 0 for earlier ones. ``_before`` is the earlier first row.
+    """
+    rows = batch.withColumn("_new", F.lit(1))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.withColumn("_new", F.lit(0)), allowMissingColumns=True)
+    row = F.struct(*order, *[c for c in rows.columns if c not in (*keys, *order)])
+    firsts = rows.groupBy(*keys).agg(F.min(row).alias("_row"), F.min(F.when(F.col("_new") == 0, row)).alias("_before"))
+    return firsts.where("_row._new = 1").select(*keys, "_row.*", "_before").drop("_new")
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    state.update((True,))
-    yield rows.nsmallest(1, "feed_seq")
+def _kept(spark: SparkSession, store: str, step: str, rows_after: Callable[[DataFrame | None], DataFrame]) -> list[str]:
+    """The folders written under ``store`` up to ``step``, whose rows follow from those of earlier steps.
+
+    A step repeated after a stop finds its folder and writes nothing.
+    """
+    folders = {name: path for name, path, _ in incremental.read_ledger(spark, store)}
+    if step not in folders:
+        earlier = spark.read.parquet(*folders.values()) if folders else None
+        path = incremental._new_state_path(store, step)
+        rows_after(earlier).write.parquet(path)
+        incremental._record(spark, store, step, path, len(folders))
+        folders[step] = path
+    return list(folders.values())[: list(folders).index(step) + 1]
+
+
+# Passing each change on once.
 
 
 def dedup_deliveries(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append each (record_id, version) to ``out`` as its delivery with the smallest feed_seq.
 
-    The smallest feed_seq of every change is kept in the state store. Should a
-    smaller one come in a later batch, it is appended as a correction, which
+    The changes in ``out`` are those passed on before. Should a smaller
+    feed_seq come in a later batch, it is appended as a correction, which
     ``deliveries_table`` prefers.
     """
-    schema = FEED_SCHEMA
-    deduped = stream.groupBy("record_id", "version").applyInPandasWithState(
-        _smaller_delivery, schema, _SMALLEST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    keys = ["record_id", "version"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _already_done(spark, out, batch_id):
-            return
-        step = f"batch-{batch_id:012d}"
-        path = incremental._new_state_path(out, step)
-        batch.select(*FEED_COLUMNS).write.parquet(path)
-        incremental._record(spark, out, step, path, batch_id)
+        def unseen(passed_on: DataFrame | None) -> DataFrame:
+            seen = passed_on.select(*keys, "feed_seq") if passed_on is not None else None
+            return _new_firsts(batch, seen, keys, ["feed_seq", "_new"]).select(*FEED_COLUMNS)
+
+        _kept(batch.sparkSession, out, f"batch-{batch_id:012d}", unseen)
 
-    return _start(deduped, checkpoint, write, once=once)
+    return _start(stream, checkpoint, write, once=once)
 
 
 def deliveries_table(spark: SparkSession, out: str) -> DataFrame:
@@ -241,43 +239,47 @@ def appended_table(spark: SparkSession, out: str, schema: str | None = None) ->
 # Counting first versions.
 
 
-def _first_versions(stream: DataFrame) -> DataFrame:
-    """Each record's first version-1 delivery, passed on once.
+def _count_new_records(stream: DataFrame, out: str, checkpoint: str, groups: dict[str, Column], name: str,
+                       once: bool, shown: str = "true") -> StreamingQuery:
+    """Append to ``out`` the groups that get new records in a batch, with all their records so far.
 
-    Seen records are kept in the state store; within a micro-batch the
-    delivery with the smallest feed_seq (the earliest) is the one kept, so
-    repeated or differing copies of version 1 never decide the result.
+    A record counts once, by the version-1 delivery with the smallest feed_seq
+    in the first batch that has one. Counted records are kept with their
+    groups. ``shown`` is the condition for a group to be appended.
     """
-    return stream.where(F.col("version") == 1).groupBy("record_id").applyInPandasWithState(
-        _first_delivery, FEED_SCHEMA, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def new_record_counts(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Per (year, collision_type), the number of records whose first version arrived."""
-    counts = _first_versions(stream).groupBy("year", "collision_type").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return _start(counts, checkpoint, _snapshot_writer(out), mode="update", once=once)
 
-
-def _snapshot_writer(out: str):
-    """A sink for update-mode aggregates: each batch's changed groups, ledgered."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark, step = batch.sparkSession, f"batch-{batch_id:012d}"
         if _already_done(spark, out, batch_id):
             return
-        step = f"batch-{batch_id:012d}"
+        delivered = batch.where(F.col("version") == 1).select("record_id", "feed_seq", *[c.alias(g) for g, c in groups.items()])
+
+        def unseen(counted: DataFrame | None) -> DataFrame:
+            seen = counted.select("record_id") if counted is not None else None
+            return _new_firsts(delivered, seen, ["record_id"], ["_new", "feed_seq"]).select("record_id", *groups)
+
+        *earlier, latest = _kept(spark, f"{out.rstrip('/')}/_records", step, unseen)
+        records = spark.read.parquet(latest).withColumn("_new", F.lit(True))
+        if earlier:
+            records = records.unionByName(spark.read.parquet(*earlier).withColumn("_new", F.lit(False)))
+        counts = records.groupBy(*groups).agg(F.count(F.lit(1)).alias(name), F.bool_or("_new").alias("_new"))
         path = incremental._new_state_path(out, step)
-        batch.withColumn("_batch", F.lit(batch_id)).write.parquet(path)
+        counts.where("_new").where(shown).drop("_new").withColumn(
+            "_batch", F.lit(batch_id)
+        ).write.parquet(path)
         incremental._record(spark, out, step, path, batch_id)
 
-    return write
+    return _start(stream, checkpoint, count, once=once)
+
+
+def new_record_counts(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Per (year, collision_type), the number of records whose first version arrived."""
+    groups = {name: F.col(name) for name in ("year", "collision_type")}
+    return _count_new_records(stream, out, checkpoint, groups, "count", once)
 
 
 def latest_groups(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The newest emitted row of every group of an update-mode sink."""
+    """The newest row of every group that ``out`` has counts of."""
     rows = appended_table(spark, out)
     value_cols = [c for c in rows.columns if c not in keys and c != "_batch"]
     newest = F.max_by(F.struct(*value_cols), F.col("_batch"))
@@ -289,25 +291,6 @@ def latest_groups(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 _MONTH_OUT = "year INT, month INT, counted LONG, late LONG"
 
 
-_ARRIVAL_SCHEMA = "record_id LONG, year INT, month INT, arrival_us LONG, feed_seq LONG"
-
-
-def _earliest_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A record's earliest version-1 arrival, then smallest feed_seq, with sign 1.
-
-    When an earlier one comes in a later batch, the one passed on before
-    follows with sign -1, which takes its count back.
-    """
-    first = pd.concat(list(batches), ignore_index=True).nsmallest(1, ["arrival_us", "feed_seq"])
-    found = tuple(None if first[c].isna().iloc[0] else int(first[c].iloc[0]) for c in first.columns)
-    passed_on = [tuple(state.get)] if state.exists else []
-    if passed_on and passed_on[0][-2:] <= found[-2:]:
-        return
-    state.update(found)
-    rows = [(*found, 1), *((*row, -1) for row in passed_on)]
-    yield pd.DataFrame(rows, columns=[*first.columns, "sign"]).astype("Int64")
-
-
 def _deadline_us():
     """First instant (UTC) of the month after (year, month), plus 30 days, in microseconds."""
     following = F.add_months(F.make_date(F.col("year"), F.col("month"), F.lit(1)), 1)
@@ -323,22 +306,35 @@ def monthly_counts_with_lateness(stream: DataFrame, out: str, checkpoint: str,
                                  once: bool = True) -> StreamingQuery:
     """New records per crash month; months close 30 days after they end.
 
-    Each record counts once, by its earliest version-1 delivery, kept by a
-    state operator keyed by record_id. Should an earlier one come in a later
-    batch, the record's count moves to where that one belongs. The sink holds the on-time counts of
+    Each record counts once, by its earliest version-1 delivery, which is kept
+    for later batches. Should an earlier one come in one of these, the record's
+    count moves to where that one belongs. The sink holds the on-time counts of
     open months and the arrival-time clock (the latest arrival seen) in a
     small ledgered table; a month is emitted and dropped from it once the
     clock passes the month's deadline, and records arriving after their
     month's deadline are emitted apart as late. Only open months are held.
     """
-    candidates = stream.where(F.col("version") == 1).select(
-        "record_id", "year", "month", F.unix_micros("received_at").alias("arrival_us"), "feed_seq"
-    )
-    # The earliest version-1 delivery decides; its month must then be valid.
-    firsts = candidates.groupBy("record_id").applyInPandasWithState(
-        _earliest_arrival, f"{_ARRIVAL_SCHEMA}, sign INT", _ARRIVAL_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    ).where(F.col("year").between(first_year, last_year) & F.col("month").between(1, 12))
     open_store = _open_months(out)
+    arrival = ["arrival_us", "feed_seq", "year", "month"]
+
+    def moved_arrivals(batch: DataFrame, step: str) -> DataFrame:
+        """Earliest arrivals that are new with this batch, with sign 1, and those that they replace, with sign -1."""
+        delivered = batch.where(F.col("version") == 1).select(
+            "record_id", F.unix_micros("received_at").alias("arrival_us"), "feed_seq", "year", "month"
+        )
+
+        def earliest(kept: DataFrame | None) -> DataFrame:
+            seen = kept.select("record_id", *arrival) if kept is not None else None
+            found = _new_firsts(delivered, seen, ["record_id"], ["arrival_us", "feed_seq", "_new"])
+            return found.select("record_id", *arrival, F.struct(*[F.col(f"_before.{c}") for c in arrival]).alias("before"))
+
+        spark = batch.sparkSession
+        changed = spark.read.parquet(_kept(spark, f"{out.rstrip('/')}/_arrivals", step, earliest)[-1])
+        rows = changed.select(*arrival, F.lit(1).alias("sign")).unionByName(
+            changed.where("before.feed_seq IS NOT NULL").select("before.*", F.lit(-1).alias("sign"))
+        )
+        # The earliest version-1 delivery decides; its month must then be valid.
+        return rows.where(F.col("year").between(first_year, last_year) & F.col("month").between(1, 12))
 
     def close_months(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -349,7 +345,7 @@ def monthly_counts_with_lateness(stream: DataFrame, out: str, checkpoint: str,
         steps = [e[0] for e in entries]
         upto = steps.index(step) if step in steps else len(entries)
         held = spark.read.parquet(entries[upto - 1][1]) if upto else None
-        rows = batch.withColumn("deadline", _deadline_us())
+        rows = moved_arrivals(batch, step).withColumn("deadline", _deadline_us())
         per_month = rows.groupBy("year", "month").agg(
             F.sum(F.when(F.col("arrival_us") < F.col("deadline"), F.col("sign")).otherwise(0)).alias("on_time"),
             F.sum(F.when(F.col("arrival_us") >= F.col("deadline"), F.col("sign")).otherwise(0)).alias("late"),
@@ -393,7 +389,7 @@ def monthly_counts_with_lateness(stream: DataFrame, out: str, checkpoint: str,
         finally:
             totals.unpersist()
 
-    return _start(firsts, checkpoint, close_months, once=once)
+    return _start(stream, checkpoint, close_months, once=once)
 
 
 def monthly_counts_table(spark: SparkSession, out: str) -> DataFrame:
@@ -417,15 +413,6 @@ def monthly_counts_table(spark: SparkSession, out: str) -> DataFrame:
 def hotspot_alerts(stream: DataFrame, out: str, checkpoint: str, threshold: int = 5,
                    once: bool = True) -> StreamingQuery:
     """Alerts for (location, crash date) pairs reaching ``threshold`` new records."""
-    firsts = _first_versions(stream).select(
-        "reported_location", crash_date().alias("crash_date")
-    ).where(F.col("reported_location").isNotNull() & F.col("crash_date").isNotNull())
-    counts = firsts.groupBy("reported_location", "crash_date").agg(
-        F.count(F.lit(1)).alias("crashes")
-    )
-    write = _snapshot_writer(out)
-
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        write(batch.where(F.col("crashes") >= threshold), batch_id)
-
-    return _start(counts, checkpoint, alert, mode="update", once=once)
+    groups = {"reported_location": F.col("reported_location"), "crash_date": crash_date()}
+    reached = f"reported_location IS NOT NULL AND crash_date IS NOT NULL AND crashes >= {threshold}"
+    return _count_new_records(stream, out, checkpoint, groups, "crashes", once, reached)

@@ -250,3 +250,52 @@ def test_late_rows_correct_published_months(spark, scratch_dir):
         _run(snapshots.report_snapshots(feed_stream.read_feed_files(spark, path), out, ckpt))
         found = snapshots.snapshots_table(spark, out).where("report = 'injuriesPerFactor'").collect()
         assert {(str(r.arrival_month), r.primary_factor, r["count"]) for r in found} == want
+
+
+def _made_up_feed(spark, path, rows):
+    """Made-up version-1 deliveries in one file: record, feed_seq, collision type, place."""
+    given = spark.createDataFrame(rows, "record_id long, feed_seq long, collision_type string, reported_location string")
+    given = given.withColumns({
+        "version": F.lit(1), "year": F.lit(2010), "month": F.lit(5), "day": F.lit(3),
+        "received_at": F.timestamp_seconds(F.lit(1_273_000_000) + F.col("feed_seq")),
+    })
+    columns = [
+        (F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in FEED_SCHEMA.fields
+    ]
+    given.select(columns).coalesce(1).write.mode("append").parquet(path)
+
+
+def _keyed_results(spark, scratch_dir, start, result):
+    """A keyed stream's rows after each of two batches; none of its operators calls Python for each key."""
+    path, out, ckpt = (os.path.join(scratch_dir, name) for name in ("arrivals", "out", "ckpt"))
+    found = []
+    for rows in [
+        [(1, 5, "Bus", "A"), (1, 4, "2-Car", "A"), (2, 6, "Bus", "A"), (3, 7, None, None)],
+        [(1, 3, "1-Car", "B"), (2, 8, "Bus", "A"), (4, 9, "Bus", "A"), (5, 10, None, "B"), (None, 11, None, "B")],
+    ]:
+        _made_up_feed(spark, path, rows)
+        query = start(feed_stream.read_feed_files(spark, path), out, ckpt)
+        _run(query)
+        assert [len(p["stateOperators"]) for p in query.recentProgress] == [0] * len(query.recentProgress)
+        found.append({tuple(r) for r in result(out).collect()})
+    return found
+
+
+def test_changes_are_passed_on_without_python_per_change(spark, scratch_dir):
+    found = _keyed_results(
+        spark, scratch_dir, feed_stream.dedup_deliveries,
+        lambda out: feed_stream.deliveries_table(spark, out).select("record_id", "feed_seq", "collision_type"),
+    )
+    assert found == [
+        {(1, 4, "2-Car"), (2, 6, "Bus"), (3, 7, None)},
+        {(1, 3, "1-Car"), (2, 6, "Bus"), (3, 7, None), (4, 9, "Bus"), (5, 10, None), (None, 11, None)},
+    ]
+
+
+def test_alerts_are_raised_without_python_per_record(spark, scratch_dir):
+    found = _keyed_results(
+        spark, scratch_dir, lambda *where: feed_stream.hotspot_alerts(*where, threshold=2),
+        lambda out: feed_stream.latest_groups(spark, out, ["reported_location", "crash_date"]).select("reported_location", "crashes"),
+    )
+    assert found == [{("A", 2)}, {("A", 3), ("B", 2)}]
