@@ -299,3 +299,14 @@ def test_alerts_are_raised_without_python_per_record(spark, scratch_dir):
         lambda out: feed_stream.latest_groups(spark, out, ["reported_location", "crash_date"]).select("reported_location", "crashes"),
     )
     assert found == [{("A", 2)}, {("A", 3), ("B", 2)}]
+
+
+def test_new_records_are_counted_without_python_per_record(spark, scratch_dir):
+    found = _keyed_results(
+        spark, scratch_dir, feed_stream.new_record_counts,
+        lambda out: feed_stream.latest_groups(spark, out, ["year", "collision_type"]),
+    )
+    assert found == [
+        {(2010, "2-Car", 1), (2010, "Bus", 1), (2010, None, 1)},
+        {(2010, "2-Car", 1), (2010, "Bus", 2), (2010, None, 3)},
+    ]
