@@ -310,3 +310,10 @@ def test_new_records_are_counted_without_python_per_record(spark, scratch_dir):
         {(2010, "2-Car", 1), (2010, "Bus", 1), (2010, None, 1)},
         {(2010, "2-Car", 1), (2010, "Bus", 2), (2010, None, 3)},
     ]
+
+
+def test_months_are_counted_without_python_per_record(spark, scratch_dir):
+    found = _keyed_results(
+        spark, scratch_dir, feed_stream.monthly_counts_with_lateness, lambda out: feed_stream.monthly_counts_table(spark, out)
+    )
+    assert found == [{(2010, 5, 3, 0)}, {(2010, 5, 6, 0)}]
