@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..operators.feed import CURRENT_COLUMNS
 from ..schema import CRASH_COLUMNS, INCAPACITATING
-from .reports import BUNDLE_COLUMNS, report_bundle
+from .reports import BUNDLE_COLUMNS, fine_counts, report_rows
 
 _LEDGER_SCHEMA = "step STRING, state STRING, seq BIGINT, kind STRING"
 
@@ -84,7 +84,7 @@ def merge_report_load(spark: SparkSession, store: str, crashes: DataFrame, load_
     ledger = read_ledger(spark, store)
     if any(step == load_id for step, _, _ in ledger):
         return False
-    added = report_bundle(crashes, severity)
+    added = report_rows(fine_counts(crashes, severity))
     if ledger:
         current = spark.read.parquet(ledger[-1][1])
         added = current.unionByName(added)

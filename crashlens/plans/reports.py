@@ -117,6 +117,28 @@ def reports_from_fine(fine: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(REPORT_NAMES, [a1, a2, sort_by_count(a3), sort_by_count(a4)]))
 
 
+def report_rows(fine: DataFrame) -> DataFrame:
+    """What each fine count adds to the four reports, stacked and not summed up yet.
+
+    For reports that are merged with stored ones anyway: one aggregate then
+    sums up all of them. Counts may be below zero, to take something back.
+    """
+    def row(name: str, count: str, *keys: str) -> Column:
+        absent = {"year": F.lit(None).cast("int")}
+        values = [F.col(c) if c in keys else absent.get(c, F.lit(None).cast("string")) for c in BUNDLE_COLUMNS[1:-1]]
+        named = [v.alias(c) for v, c in zip(values, BUNDLE_COLUMNS[1:-1])]
+        return F.struct(F.lit(name).alias("report"), *named, F.col(count).alias("count"))
+
+    by_type, by_year, by_factor, casualties = REPORT_NAMES
+    rows = F.array(
+        row(by_type, "count", "year", "collision_type"),
+        row(by_year, "count", "year", "primary_factor"),
+        row(by_factor, "count", "primary_factor"),
+        row(casualties, "severe", "primary_factor"),
+    )
+    return fine.select(F.inline(rows)).where("count <> 0")
+
+
 def reports(crashes: DataFrame, severity: str = INCAPACITATING) -> dict[str, DataFrame]:
     """The four reports of one crash table from a single scan, keyed by output name."""
     return reports_from_fine(fine_counts(crashes, severity))

@@ -68,7 +68,7 @@ def ingest(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> St
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = classify_lines(batch).persist()
+        classified = batch.persist()
         try:
             if not _already_done(spark, quarantine, batch_id):
                 _write_step(spark, quarantine, batch_id, quarantined_lines(classified))
@@ -77,7 +77,7 @@ def ingest(lines: DataFrame, out: str, checkpoint: str, once: bool = True) -> St
         finally:
             classified.unpersist()
 
-    return _start(lines, checkpoint, write, once=once)
+    return _start(classify_lines(lines), checkpoint, write, once=once)
 
 
 def reports(lines: DataFrame, out: str, checkpoint: str, severity: str = INCAPACITATING,
@@ -87,7 +87,7 @@ def reports(lines: DataFrame, out: str, checkpoint: str, severity: str = INCAPAC
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = classify_lines(batch).persist()
+        classified = batch.persist()
         try:
             if not _already_done(spark, quarantine, batch_id):
                 _write_step(spark, quarantine, batch_id, quarantined_lines(classified))
@@ -96,4 +96,4 @@ def reports(lines: DataFrame, out: str, checkpoint: str, severity: str = INCAPAC
         finally:
             classified.unpersist()
 
-    return _start(lines, checkpoint, write, once=once)
+    return _start(classify_lines(lines), checkpoint, write, once=once)

@@ -251,6 +251,19 @@ def test_incremental_report_merge(spark, sf0001, scratch_dir):
     assert_same_bag(incremental.stored_reports(spark, store).collect(), R.report_bundle(crashes).collect())
 
 
+def test_a_load_is_merged_in_few_jobs(spark, sf0001, scratch_dir):
+    store, crashes = os.path.join(scratch_dir, "merged"), crash_records(spark, sf0001)
+    incremental.merge_report_load(spark, store, crashes, "a")
+    spark.sparkContext.setJobGroup("merge a load", "")
+    try:
+        incremental.merge_report_load(spark, store, crashes, "b")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("merge a load")) < 12
+    twice = R.report_bundle(crashes).withColumn("count", F.col("count") * 2)
+    assert_same_bag(incremental.stored_reports(spark, store).collect(), twice.collect())
+
+
 @pytest.mark.parametrize("per_step,before", [(1, "2005-01-01"), (7, None)])
 def test_feed_merge_in_batches_restarts(spark, odd, scratch_dir, per_step, before):
     feed = crash_feed(spark, odd)
