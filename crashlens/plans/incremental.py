@@ -149,24 +149,32 @@ def _live_paths(entries: list[tuple[str, str, int, str]]) -> list[str]:
     return paths
 
 
-def _read_state(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame | None:
+def _read_state(spark: SparkSession, paths: list[str], columns: list[str], of: DataFrame | None = None) -> DataFrame | None:
     """The state given by a base and its deltas: each record's highest version."""
     if not paths:
         return None
     parts = spark.read.parquet(*paths)
+    if of is not None:
+        parts = parts.join(of.select("record_id"), "record_id", "left_semi")
     if len(paths) == 1:
         return parts.select(*columns)
+    if columns == ["record_id", "version"]:
+        return parts.groupBy("record_id").agg(F.max("version").alias("version"))
     others = [c for c in columns if c not in ("record_id",)]
     newest = F.max_by(F.struct(*others), F.col("version"))
     return parts.groupBy("record_id").agg(newest.alias("_row")).select("record_id", "_row.*")
 
 
-def state_as_of(spark: SparkSession, store: str, upto: int | None = None) -> DataFrame | None:
-    """The keyed state (deletes included) after the first ``upto`` ledger rows."""
+def state_as_of(spark: SparkSession, store: str, upto: int | None = None,
+                columns: list[str] = STATE_COLUMNS, of: DataFrame | None = None) -> DataFrame | None:
+    """The keyed state (deletes included) after the first ``upto`` ledger rows.
+
+    With ``of``, only the records whose ``record_id`` it holds.
+    """
     entries = _ledger_rows(spark, store)
     if upto is not None:
         entries = entries[:upto]
-    return _read_state(spark, _live_paths(entries), STATE_COLUMNS)
+    return _read_state(spark, _live_paths(entries), columns, of)
 
 
 def _reduce_batch(batch: DataFrame) -> DataFrame:

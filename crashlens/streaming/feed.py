@@ -30,8 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.dates import MICROS_PER_DAY, crash_date
 from ..operators.feed import dedup_deliveries as first_deliveries
 from ..plans import incremental
-from ..plans.reports import BUNDLE_COLUMNS, fine_counts
-from ..schema import CRASH_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, INCAPACITATING, REPORT_NAMES
+from ..plans.reports import BUNDLE_COLUMNS, report_rows
+from ..schema import FEED_COLUMNS, FEED_SCHEMA, INCAPACITATING
 
 
 def read_feed_files(spark: SparkSession, folder: str, files_per_batch: int = 2) -> DataFrame:
@@ -77,30 +77,13 @@ def current_table(spark: SparkSession, out: str) -> DataFrame:
 # The four reports over the live records, maintained by signed deltas.
 
 
-def _signed_bundle(rows: DataFrame, severity: str) -> DataFrame:
-    """Stacked report rows with signed counts; ``rows`` carries a ``sign`` column."""
+def _signed_rows(rows: DataFrame, severity: str) -> DataFrame:
+    """What ``rows`` add to the four reports; their ``sign`` column says whether they join or leave."""
     fine = rows.groupBy("year", "collision_type", "primary_factor").agg(
         F.sum("sign").alias("count"),
         F.sum(F.when(F.col("injury_type") == F.lit(severity), F.col("sign")).otherwise(0)).alias("severe"),
     )
-    parts = [
-        fine.groupBy("year", "collision_type").agg(F.sum("count").alias("count"))
-        .select(F.lit(REPORT_NAMES[0]).alias("report"), "year", "collision_type",
-                F.lit(None).cast("string").alias("primary_factor"), "count"),
-        fine.groupBy("year", "primary_factor").agg(F.sum("count").alias("count"))
-        .select(F.lit(REPORT_NAMES[1]).alias("report"), "year",
-                F.lit(None).cast("string").alias("collision_type"), "primary_factor", "count"),
-        fine.groupBy("primary_factor").agg(F.sum("count").alias("count"))
-        .select(F.lit(REPORT_NAMES[2]).alias("report"), F.lit(None).cast("int").alias("year"),
-                F.lit(None).cast("string").alias("collision_type"), "primary_factor", "count"),
-        fine.groupBy("primary_factor").agg(F.sum("severe").alias("count"))
-        .select(F.lit(REPORT_NAMES[3]).alias("report"), F.lit(None).cast("int").alias("year"),
-                F.lit(None).cast("string").alias("collision_type"), "primary_factor", "count"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return report_rows(fine)
 
 
 def feed_reports(stream: DataFrame, out: str, checkpoint: str,
@@ -122,33 +105,19 @@ def feed_reports(stream: DataFrame, out: str, checkpoint: str,
         if _already_done(spark, report_store, batch_id):
             return
         entries = incremental._ledger_rows(spark, state_store)
-        steps = [e[0] for e in entries]
-        if step in steps:
-            # The state step of this batch was written before a stop; compare
-            # against the state it was merged into.
-            i = steps.index(step)
-            old = incremental.state_as_of(spark, state_store, upto=i)
-        else:
-            old = incremental.state_as_of(spark, state_store)
+        if step not in [e[0] for e in entries]:
             incremental.merge_feed_batches(spark, state_store, [(step, batch)])
             entries = incremental._ledger_rows(spark, state_store)
-            i = [e[0] for e in entries].index(step)
-        cols = ["record_id", "version", "change", *CRASH_COLUMNS]
+        # The state step can be from before a stop; compare against the state it was merged into.
+        i = [e[0] for e in entries].index(step)
         # The step's delta holds exactly the records whose version advanced.
-        moved = spark.read.parquet(entries[i][1]).select(*cols)
-        if old is None:
-            taken_back = None
-        else:
-            previous = old.join(moved.select("record_id"), "record_id", "left_semi")
-            taken_back = previous.where(F.col("change") != "delete").select(*CRASH_COLUMNS).withColumn(
-                "sign", F.lit(-1)
-            )
-        signed = moved.where(F.col("change") != "delete").select(*CRASH_COLUMNS).withColumn(
-            "sign", F.lit(1)
-        )
-        if taken_back is not None:
-            signed = signed.unionByName(taken_back)
-        delta = _signed_bundle(signed, severity)
+        moved = spark.read.parquet(entries[i][1])
+        counted = ["change", "year", "collision_type", "primary_factor", "injury_type"]
+        signed = moved.select(*counted, F.lit(1).alias("sign"))
+        old = incremental.state_as_of(spark, state_store, i, ["record_id", "version", *counted], of=moved)
+        if old is not None:
+            signed = signed.unionByName(old.select(*counted, F.lit(-1).alias("sign")))
+        delta = _signed_rows(signed.where(F.col("change") != "delete"), severity)
         reports_ledger = incremental.read_ledger(spark, report_store)
         if reports_ledger:
             delta = spark.read.parquet(reports_ledger[-1][1]).unionByName(delta)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from crashlens.operators import exports
 from crashlens.operators import feed as feed_ops
+from crashlens.plans import incremental
 from crashlens.plans import reports as R
-from crashlens.schema import FEED_SCHEMA
+from crashlens.schema import CRASH_FIELDS, FEED_SCHEMA
 from crashlens.streaming import feed as feed_stream
 from crashlens.streaming import files as file_stream
 from crashlens.streaming import snapshots
@@ -71,6 +72,21 @@ def test_feed_reports_follow_versions(spark, sf0001, scratch_dir, feed_files):
     assert_same_bag(got.collect(), want.collect())
 
 
+def test_state_of_some_records_leaves_the_others_out(spark, scratch_dir):
+    # Made-up messages: record 1 gets a second version, record 2 stays.
+    def batch(*rows):
+        absent = {name: F.lit(None).cast(kind) for name, kind in CRASH_FIELDS if name != "year"}
+        given = "feed_seq LONG, record_id LONG, version INT, change STRING, year INT"
+        return spark.createDataFrame([(i, r, v, "upsert", y) for i, (r, v, y) in enumerate(rows)], given).withColumns(absent)
+
+    store = os.path.join(scratch_dir, "some-records")
+    incremental.merge_feed_batches(spark, store, [("a", batch((1, 1, 2009), (2, 1, 2010))), ("b", batch((1, 2, 2011)))])
+    moved = spark.createDataFrame([(1,)], "record_id LONG")
+    wanted = ["record_id", "version", "year"]
+    assert [tuple(r) for r in incremental.state_as_of(spark, store, 1, wanted, of=moved).collect()] == [(1, 1, 2009)]
+    assert [tuple(r) for r in incremental.state_as_of(spark, store, 2, wanted, of=moved).collect()] == [(1, 2, 2011)]
+
+
 def test_dedup_deliveries_passes_each_change_once(spark, sf0001, scratch_dir, feed_files):
     path, years = feed_files
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
